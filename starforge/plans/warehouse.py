@@ -259,6 +259,8 @@ class WarehouseRun:
             for c, col, p, pcol in FOREIGN_KEYS
             if c in wanted and p in wanted
         ]
+        if not parts:
+            return self.spark.createDataFrame([], "child_table string, child_column string, value bigint, rows bigint")
         return union_all(parts)
 
     def check(self, tables: list[str]) -> None:

@@ -23,7 +23,7 @@ from starforge.functions import (
     price_change_direction,
     split_title,
 )
-from starforge.operators import profiling
+from starforge.operators import profiling, scd2
 from starforge.operators.columns import strip_strings
 from starforge.operators.keys import assign_keys
 from starforge.operators.predicates import filter_not_equal, rows_with_nulls
@@ -457,3 +457,125 @@ def used_price_monthly_summary(spark: SparkSession, root: str, out_root: str | N
     run = _run(spark, root, "used_price_monthly_summary", out_root)
     return reports.used_price_monthly_summary(run.staging_old_car())
 
+# -------------------------------------------------------------------- history
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed(spark, root, "feature_snapshots")
+
+
+def snapshot_times(snapshots: DataFrame) -> list:
+    """The export times present, oldest first (one value per monthly export)."""
+    return [r[0] for r in snapshots.select("snapshot_ts").distinct().orderBy("snapshot_ts").collect()]
+
+
+def _first_two_syncs(spark: SparkSession, root: str, out_root: str | None, name: str) -> scd2.SyncResult:
+    """Sync the first export into an empty dimension (stored), then sync the second into it."""
+    snaps = _snapshots(spark, root)
+    times = snapshot_times(snaps)
+    store = TableStore(spark, _out(spark, name, out_root))
+    first = scd2.sync_snapshot(scd2.empty_dimension(spark), scd2.snapshot_source(snaps, times[0]), times[0], key_mark=0)
+    d1 = store.read("dim_car", store.write("dim_car", first.dimension, tag=f"snapshot-{times[0]:%Y%m%d}"))
+    return scd2.sync_snapshot(d1, scd2.snapshot_source(snaps, times[1]), times[1])
+
+
+def scd2_sync_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every version after syncing the second export into the dimension built from the first, stored."""
+    out = _out(spark, "scd2_sync_snapshot", out_root)
+    result = _first_two_syncs(spark, root, out, "scd2_sync_snapshot")
+    store = TableStore(spark, out)
+    return store.read("dim_car", store.write("dim_car", result.dimension, tag="second-sync"))
+
+
+def scd2_sync_new_keys(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Versions the second sync opens for features with no current version."""
+    return _first_two_syncs(spark, root, out_root, "scd2_sync_new_keys").opened_new
+
+
+def scd2_expire_changed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Current versions the second sync closes because their attributes changed."""
+    return _first_two_syncs(spark, root, out_root, "scd2_expire_changed").closed_changed
+
+
+def scd2_insert_changed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """New versions the second sync opens for features whose attributes changed."""
+    return _first_two_syncs(spark, root, out_root, "scd2_insert_changed").opened_changed
+
+
+def scd2_expire_missing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Current versions the second sync closes because their feature left the export."""
+    return _first_two_syncs(spark, root, out_root, "scd2_expire_missing").closed_missing
+
+
+def replay_snapshots(spark: SparkSession, snapshots: DataFrame, store: TableStore) -> DataFrame:
+    """Sync every export in time order, committing one dimension version per export.
+
+    Each committed version is tagged with its export time, so a replay stopped
+    part-way resumes after the last committed export.
+    """
+    dim = scd2.empty_dimension(spark)
+    mark = 0
+    for ts in snapshot_times(snapshots):
+        tag = f"snapshot-{ts:%Y%m%d%H%M%S}"
+        done = store.find("dim_car", tag)
+        if done is None:
+            synced = scd2.sync_snapshot(dim, scd2.snapshot_source(snapshots, ts), ts, key_mark=mark)
+            done = store.write("dim_car", synced.dimension, tag=tag)
+        dim = store.read("dim_car", done)
+        mark = max(mark, scd2.max_key(dim, scd2.SURROGATE))
+    return dim
+
+
+def scd2_replay_snapshots(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Full history of the vehicle dimension from every monthly export, oldest first."""
+    store = TableStore(spark, _out(spark, "scd2_replay_snapshots", out_root))
+    return replay_snapshots(spark, _snapshots(spark, root), store)
+
+
+def scd2_purge_expired(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The replayed history minus closed versions of features still in the latest export, stored."""
+    out = _out(spark, "scd2_purge_expired", out_root)
+    store = TableStore(spark, out)
+    snaps = _snapshots(spark, root)
+    history = replay_snapshots(spark, snaps, store)
+    latest = scd2.snapshot_source(snaps, snapshot_times(snaps)[-1])
+    return store.read("dim_car", store.write("dim_car", scd2.purge_expired(history, latest), tag="purged"))
+
+
+def dim_car_as_of(spark: SparkSession, root: str, t: str = "2024-05-15 00:00:00", out_root: str | None = None) -> DataFrame:
+    """The replayed vehicle dimension as it stood at instant ``t``."""
+    return scd2.as_of_view(scd2_replay_snapshots(spark, root, out_root), t)
+
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed(spark, root, "feature_changes")
+
+
+def scd2_apply_changes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every version from applying the change feed as upserts and deletes, stored."""
+    return _store_and_read(spark, "scd2_apply_changes", scd2.apply_changes(_changes(spark, root)), out_root, "dim_car")
+
+
+def scd2_apply_statements(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every version from applying the feed with statement rules; rejected inserts are stored too."""
+    out = _out(spark, "scd2_apply_statements", out_root)
+    versions, rejected = scd2.apply_statements(_changes(spark, root))
+    store = TableStore(spark, out)
+    store.write("rejected_inserts", rejected)
+    return store.read("dim_car", store.write("dim_car", versions))
+
+
+def scd2_late_change_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Changes that arrive after a newer change of the same feature, stored as rejects."""
+    return _store_and_read(spark, "scd2_late_change_rejects", scd2.late_changes(_changes(spark, root)), out_root, "rejects")
+
+
+def upsert_current_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Current state of each feature after plain upserts and deletes, stored."""
+    state = scd2.current_state(scd2.distinct_changes(_changes(spark, root)))
+    return _store_and_read(spark, "upsert_current_features", state, out_root, "features_current")
+
+
+def check_history_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Broken type-2 rules in the history built from the change feed (empty when correct)."""
+    return scd2.history_violations(scd2.apply_changes(_changes(spark, root)))
