@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import round_int
@@ -276,3 +276,45 @@ def history_violations(dim: DataFrame) -> DataFrame:
         .select(KEY, F.lit("overlap").alias("rule"), "violations")
     )
     return two_current.unionByName(flags).unionByName(overlap).withColumn("violations", F.col("violations").cast("bigint"))
+
+
+# ------------------------------------------------------- statement-level edits
+
+
+def insert_versions(dim: DataFrame, rows: DataFrame, as_of, tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
+    """Add open versions for ``rows``; a row whose key already has a current version is rejected.
+
+    Any flag or timestamps supplied with the rows are ignored. Rows without a
+    business key are allowed and always inserted.
+    """
+    current_keys = dim.filter(F.col("current_flag")).select(F.col(KEY).alias("_ck"))
+    accepted = rows.join(current_keys, F.col(KEY) == F.col("_ck"), "left_anti")
+    opened = open_versions(accepted, as_of, max_key(dim, SURROGATE) + 1, tracked)
+    return dim.select(*DIM_CAR_COLUMNS).unionByName(opened)
+
+
+def update_versions(dim: DataFrame, cond, values: dict, as_of, tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
+    """Close the current versions matching ``cond`` and open new ones carrying ``values``.
+
+    The closed version keeps its old values; the new one differs only in the
+    updated columns, even when nothing actually changes.
+    """
+    hit = F.col("current_flag") & F.coalesce(cond, F.lit(False))
+    targets = dim.filter(hit)
+    untouched = dim.filter(~hit)
+    updated = targets.withColumns({c: v if isinstance(v, Column) else F.lit(v) for c, v in values.items()})
+    opened = open_versions(updated.select(KEY, *tracked), as_of, max_key(dim, SURROGATE) + 1, tracked)
+    return untouched.select(*DIM_CAR_COLUMNS).unionByName(close_versions(targets, as_of)).unionByName(opened)
+
+
+def soft_delete(dim: DataFrame, cond, as_of) -> DataFrame:
+    """Close the current versions matching ``cond`` instead of removing them."""
+    hit = F.col("current_flag") & F.coalesce(cond, F.lit(False))
+    return dim.select(
+        *[
+            F.when(hit, F.lit(False)).otherwise(F.col("current_flag")).alias(c) if c == "current_flag"
+            else F.when(hit, _ts(as_of)).otherwise(F.col(c)).alias(c) if c == "expired_timestamp"
+            else F.col(c)
+            for c in DIM_CAR_COLUMNS
+        ]
+    )

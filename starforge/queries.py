@@ -579,3 +579,66 @@ def upsert_current_features(spark: SparkSession, root: str, out_root: str | None
 def check_history_rules(spark: SparkSession, root: str) -> DataFrame:
     """Broken type-2 rules in the history built from the change feed (empty when correct)."""
     return scd2.history_violations(scd2.apply_changes(_changes(spark, root)))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_clean_new_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The new-price feed ingested as a stream: cleaned rows once per scrape order, rejects stored."""
+    from starforge.streaming import jobs
+
+    return jobs.clean_new_price_stream(spark, root, _out(spark, "stream_clean_new_prices", out_root))
+
+
+def stream_clean_used_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The used-price feed ingested as a stream: cleaned rows once per scrape order, rejects stored."""
+    from starforge.streaming import jobs
+
+    return jobs.clean_used_price_stream(spark, root, _out(spark, "stream_clean_used_prices", out_root))
+
+
+def stream_daily_new_price_stats(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Per-manufacturer daily new-price statistics kept current from the streamed feed."""
+    from starforge.streaming import jobs
+
+    return jobs.daily_new_price_stats_stream(spark, root, _out(spark, "stream_daily_new_price_stats", out_root))
+
+
+def windowed_scrape_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Hourly counts of scraped new-price rows from a watermarked stream."""
+    from starforge.streaming import jobs
+
+    return jobs.windowed_scrape_counts_stream(spark, root, _out(spark, "windowed_scrape_counts", out_root))
+
+
+def stream_upsert_current_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Current feature state merged from the streamed change feed."""
+    from starforge.streaming import jobs
+
+    return jobs.upsert_current_features_stream(spark, root, _out(spark, "stream_upsert_current_features", out_root))
+
+
+def scd2_change_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The type-2 vehicle dimension kept current from the streamed change feed; late changes rejected."""
+    from starforge.streaming import jobs
+
+    return jobs.change_stream_to_dimension(spark, root, _out(spark, "scd2_change_stream", out_root))
+
+
+def incremental_model_keys(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The model-name lookup grown month by month of scrape time, keys continuing above the highest issued."""
+    from starforge.plans.lookups import grow_model_keys
+
+    rows = _distinct_clean_new(spark, root)
+    store = TableStore(spark, _out(spark, "incremental_model_keys", out_root))
+    return grow_model_keys(rows, store)
+
+
+def listing_price_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Listing prices learned from cleaned specifications; a prediction for every cleaned listing."""
+    from starforge.plans.pricing import train_and_predict
+
+    listings = read_feed(spark, root, "car_listings")
+    clean = cleaning.clean_features(listings).rows
+    return train_and_predict(clean, listings.select("id", "price"), _out(spark, "listing_price_model", out_root))

@@ -106,6 +106,20 @@ class TableStore:
         writer.parquet(path)
         return Version(number, safe_tag, path)
 
+    def tagged(self, name: str) -> list[Version]:
+        """One committed version per tag (the latest), oldest first."""
+        by_tag: dict[str, Version] = {}
+        for v in self.versions(name):
+            by_tag[v.tag] = v
+        return sorted(by_tag.values(), key=lambda v: v.number)
+
+    def read_appended(self, name: str, schema) -> DataFrame:
+        """Rows of every tagged version of an append-only table (one per batch), as one DataFrame."""
+        paths = [v.path for v in self.tagged(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         v = version or self.latest(name)
         if v is None:
