@@ -23,7 +23,14 @@ from pyspark.sql.types import StructType
 from starforge.operators import scd2
 from starforge.operators.ordered import prefix_max_in_key
 from starforge.plans import cleaning
-from starforge.schemas import DIM_CAR, DIM_CAR_COLUMNS, FEATURE_CHANGES
+from starforge.schemas import (
+    CLEAN_NEW_PRICES,
+    CLEAN_USED_PRICES,
+    DIM_CAR,
+    DIM_CAR_COLUMNS,
+    FEATURE_CHANGES,
+    schema,
+)
 from starforge.sources.tables import TableStore
 from starforge.streaming.sources import read_feed_stream
 
@@ -52,6 +59,7 @@ def _tag(batch_id: int) -> str:
 # ------------------------------------------------------------ scrape feeds
 
 NEW_STREAM_KEEP = ("scrape_order", "scraped_at")
+SCRAPE_KEY = schema("scrape_order string, scraped_at timestamp_ntz")
 
 
 def clean_new_price_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
@@ -70,10 +78,7 @@ def clean_new_price_stream(spark: SparkSession, root: str, out: str, max_files_p
         store.write("rows", cleaned.rows, tag=_tag(batch_id))
 
     run_batches(stream, handle, f"{out}/_checkpoint")
-    schema = StructType.fromDDL("scrape_order string, scraped_at timestamp_ntz").fields
-    from starforge.schemas import CLEAN_NEW_PRICES
-
-    return store.read_appended("rows", StructType(schema + CLEAN_NEW_PRICES.fields))
+    return store.read_appended("rows", StructType(SCRAPE_KEY.fields + CLEAN_NEW_PRICES.fields))
 
 
 def clean_used_price_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
@@ -88,14 +93,11 @@ def clean_used_price_stream(spark: SparkSession, root: str, out: str, max_files_
         store.write("rows", cleaned.rows, tag=_tag(batch_id))
 
     run_batches(stream, handle, f"{out}/_checkpoint")
-    from starforge.schemas import CLEAN_USED_PRICES
-
-    schema = StructType.fromDDL("scrape_order string, scraped_at timestamp_ntz").fields
-    return store.read_appended("rows", StructType(schema + CLEAN_USED_PRICES.fields))
+    return store.read_appended("rows", StructType(SCRAPE_KEY.fields + CLEAN_USED_PRICES.fields))
 
 
 DAILY_KEY = ["manufacturer", "date_range"]
-DAILY_SCHEMA = StructType.fromDDL(
+DAILY_SCHEMA = schema(
     "manufacturer string, date_range date, rows bigint, min_new_price decimal(18,2), "
     "max_new_price decimal(18,2), max_change decimal(10,2), min_change decimal(10,2)"
 )
@@ -172,24 +174,24 @@ def windowed_scrape_counts_stream(spark: SparkSession, root: str, out: str, late
             "rows",
         )
     )
-    schema = StructType.fromDDL("window_start timestamp_ntz, window_end timestamp_ntz, rows bigint")
+    count_schema = schema("window_start timestamp_ntz, window_end timestamp_ntz, rows bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.find("counts", _tag(batch_id)) is not None:
             return
         last = store.latest("counts")
-        stored = store.read("counts", last) if last else spark.createDataFrame([], schema)
+        stored = store.read("counts", last) if last else spark.createDataFrame([], count_schema)
         merged = stored.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
         store.write("counts", merged, tag=_tag(batch_id))
 
     run_batches(counts, handle, f"{out}/_checkpoint", output_mode="update")
     last = store.latest("counts")
-    return store.read("counts", last) if last else spark.createDataFrame([], schema)
+    return store.read("counts", last) if last else spark.createDataFrame([], count_schema)
 
 
 # ------------------------------------------------------------ change feed
 
-STATE_SCHEMA = StructType.fromDDL("featureid bigint, last_ts timestamp_ntz, last_seq bigint, max_ts timestamp_ntz")
+STATE_SCHEMA = schema("featureid bigint, last_ts timestamp_ntz, last_seq bigint, max_ts timestamp_ntz")
 
 
 def _latest_or_empty(store: TableStore, name: str, schema: StructType) -> DataFrame:
