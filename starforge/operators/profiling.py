@@ -116,13 +116,32 @@ def profile_incomplete_rows(df: DataFrame) -> DataFrame:
     return unpivot_values(incomplete, df.columns[1:]).distinct()
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact null counts and HyperLogLog++ distinct estimates per column, in one aggregation."""
+# HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Distinct non-null values estimated by a mergeable HLL sketch (compact, combined map-side).
+
+    The sketch takes integers and text; other types are compared by their text.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def _sketchable(c: Column, dtype) -> Column:
+    if isinstance(dtype, (StringType,)) or dtype.typeName() in ("long", "integer"):
+        return c
+    return as_text(c, dtype)
+
+
+def approx_profile(df: DataFrame) -> DataFrame:
+    """Exact null counts and sketch-based distinct estimates per column, in one aggregation."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for c in df.columns:
         col = F.col(f"`{c}`")
         aggs.append(F.struct(F.count_if(col.isNull()).cast("bigint").alias("nulls"),
-                             F.approx_count_distinct(col, rsd).cast("double").alias("distinct_estimate")).alias(c))
+                             F.coalesce(approx_distinct(_sketchable(col, fields[c])), F.lit(0.0)).alias("distinct_estimate")).alias(c))
     row = df.agg(*aggs)
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("m")) for c in df.columns]))
     return row.select(stack.alias("_s")).select("_s.column_name", "_s.m.nulls", "_s.m.distinct_estimate")

@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, also used for work tables."""
+    """The cluster's shared checkpoint folder, also used for work tables.
+
+    Read from ``spark.checkpoint.dir``; a local session without it gets a
+    private folder (a cluster session without it is an error).
+    """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rsplit("/", 1)[0]
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="starforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+    root = tempfile.mkdtemp(prefix="starforge-")
+    sc.setCheckpointDir(root)
+    return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

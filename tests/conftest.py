@@ -18,8 +18,8 @@ def spark():
         .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starforge-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-tests-"))
     apply_recommended_conf(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
