@@ -3,8 +3,8 @@
 Each cleaner is one narrow projection over its feed (no shuffle): titles are
 split into manufacturer, model and year, texts are parsed into numbers and
 dates, and rows that cannot be parsed go to a rejects DataFrame instead of
-stopping the load. Rejects have the columns (feed, record_id, column_name,
-raw_value), one row per failing field.
+stopping the load. Rejects have one row per quarantined record: (feed,
+record_id, failed_columns, raw_values).
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from starforge.functions.text import strip_unicode
 from starforge.operators.columns import drop_columns, map_columns, string_columns, strip_strings
 from starforge.operators.predicates import any_null
 
-REJECT_COLUMNS = ["feed", "record_id", "column_name", "raw_value"]
+REJECT_COLUMNS = ["feed", "record_id", "failed_columns", "raw_values"]
 
 # Title token counts above which the model takes two words, per feed.
 NEW_TITLE_THRESHOLD = 4
@@ -53,16 +53,27 @@ class Cleaned:
 
 
 def _rejects(df: DataFrame, feed: str, id_col: str, failures: dict[str, Column]) -> DataFrame:
-    """One reject row per (record, failing column), built in a single pass with explode."""
+    """One reject row per quarantined record: its id and the failing columns with their raw text."""
     cells = F.array(
         *[
             F.when(bad, F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("raw_value")))
             for name, bad in failures.items()
         ]
     )
-    return (
-        df.select(F.col(id_col).cast("string").alias("record_id"), F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("_f"))
-        .select(F.lit(feed).alias("feed"), "record_id", "_f.column_name", "_f.raw_value")
+    failed = F.filter(cells, lambda x: x.isNotNull())
+    return df.select(
+        F.lit(feed).alias("feed"),
+        F.col(id_col).cast("string").alias("record_id"),
+        failed.getField("column_name").alias("failed_columns"),
+        failed.getField("raw_value").alias("raw_values"),
+    )
+
+
+def explode_rejects(rejects: DataFrame) -> DataFrame:
+    """One row per quarantined record and failing column: (feed, record_id, column_name, raw_value)."""
+    pairs = F.explode(F.arrays_zip(F.col("failed_columns").alias("c"), F.col("raw_values").alias("v")))
+    return rejects.select("feed", "record_id", pairs.alias("_p")).select(
+        "feed", "record_id", F.col("_p.c").alias("column_name"), F.col("_p.v").alias("raw_value")
     )
 
 
@@ -141,9 +152,9 @@ def clean_new_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> Cleaned:
 def new_price_failures(raw: DataFrame) -> DataFrame:
     """Every unparsable field of the new-price feed: (scrape_order, column_name, raw_value)."""
     parsed = parse_new_price_rows(raw)
-    return _rejects(
-        parsed, "new_price_feed", "scrape_order", {c: F.col(f"_bad_{c}") for c in NEW_PRICE_FIELDS}
-    ).select(F.col("record_id").alias("scrape_order"), "column_name", "raw_value")
+    bad = _any([F.col(f"_bad_{c}") for c in NEW_PRICE_FIELDS])
+    rejects = _rejects(parsed.filter(bad), "new_price_feed", "scrape_order", {c: F.col(f"_bad_{c}") for c in NEW_PRICE_FIELDS})
+    return explode_rejects(rejects).select(F.col("record_id").alias("scrape_order"), "column_name", "raw_value")
 
 
 # --------------------------------------------------------------- used prices

@@ -51,8 +51,8 @@ def _type_rejects(bad: DataFrame, feed: str, id_col: str | None) -> DataFrame:
     return bad.select(
         F.lit(feed).alias("feed"),
         record.alias("record_id"),
-        F.lit("row").alias("column_name"),
-        F.lit("value exceeds staging type").alias("raw_value"),
+        F.array(F.lit("row")).alias("failed_columns"),
+        F.array(F.lit("value exceeds staging type")).alias("raw_values"),
     )
 
 
