@@ -114,3 +114,34 @@ def sorted_distinct(df: DataFrame, col: str) -> DataFrame:
 def head_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) -> DataFrame:
     """First ``n`` rows in an explicit order (a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
+
+
+# Largest row count a joined side may have to be broadcast by ``join_small``.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    max_rows: int = BROADCAST_MAX_ROWS,
+    salts: int | None = None,
+) -> DataFrame:
+    """Inner-join a large table to a table expected to be small, without skew on few keys.
+
+    The small side is checkpointed and counted (one number reaches the
+    driver). Within ``max_rows`` it is broadcast, so the large side keeps its
+    own partitioning and a key holding most of its rows is still spread over
+    all tasks. Beyond that, both sides are salted: each large row gets one of
+    ``salts`` buckets and the small side is replicated once per bucket, so a
+    hot key is split ``salts`` ways in a shuffled join.
+    """
+    from starforge.session import materialize
+
+    small = materialize(small)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(on), "inner")
+    n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return salted_big.join(salted_small, [*on, "_salt"], "inner").drop("_salt")

@@ -82,6 +82,48 @@ def attribute_lookups(s: StagedFeeds) -> dict[str, DataFrame]:
     return out
 
 
+def all_lookups(s: StagedFeeds) -> DataFrame:
+    """All eight lookups from one pass over the staged feeds and one key assignment.
+
+    Returns (lookup, value, id); ids are dense ranks of the value within each
+    lookup (null last), the same as building each lookup on its own.
+    """
+    tagged = [
+        s.car.select(F.lit("year").alias("lookup"), F.col("prodyear").cast("string").alias("value")),
+        s.new.select(F.lit("year").alias("lookup"), F.col("prod_year").alias("value")),
+        s.used.select(F.lit("year").alias("lookup"), F.col("prodyear").alias("value")),
+        s.car.select(F.lit("car").alias("lookup"), F.lower("manufacturer").alias("value")),
+        s.new.select(F.lit("car").alias("lookup"), F.lower("manufacturer").alias("value")),
+        s.used.select(F.lit("car").alias("lookup"), F.lower("manufacturer").alias("value")),
+        s.car.select(F.lit("model").alias("lookup"), F.col("model").alias("value")),
+        s.new.select(F.lit("model").alias("lookup"), F.col("model").alias("value")),
+        s.used.select(F.lit("model").alias("lookup"), F.col("model").alias("value")),
+    ] + [
+        s.car.select(F.lit(name).alias("lookup"), F.col(source).alias("value"))
+        for name, (_, _, source) in ATTRIBUTE_LOOKUPS.items()
+    ]
+    values = reduce(lambda a, b: a.union(b), tagged).distinct()
+    keyed = assign_keys(values, ["lookup", "value"], "_rank")
+    # One row per lookup: the rank just before its first value.
+    starts = keyed.groupBy("lookup").agg((F.min("_rank") - 1).alias("_base"))
+    return keyed.join(F.broadcast(starts), "lookup").select("lookup", "value", (F.col("_rank") - F.col("_base")).alias("id"))
+
+
+# Column names of each lookup table: name -> (key column, value column).
+LOOKUP_COLUMNS = {
+    "year": ("yearid", "prod_year"),
+    "car": ("carid", "manufacturer"),
+    "model": ("modelid", "model_name"),
+    **{name: (key, value) for name, (key, value, _) in ATTRIBUTE_LOOKUPS.items()},
+}
+
+
+def lookup_table(lookups: DataFrame, name: str) -> DataFrame:
+    """One lookup, with its own key and value column names, from ``all_lookups``."""
+    key, value = LOOKUP_COLUMNS[name]
+    return lookups.filter(F.col("lookup") == name).select(F.col("id").alias(key), F.col("value").alias(value))
+
+
 @dataclass
 class Lookups:
     year: DataFrame

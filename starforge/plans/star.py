@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import day_name_padded, month_name_padded, round_int
 from starforge.operators.keys import assign_keys
+from starforge.operators.relational import join_small
 from starforge.schemas import DIM_CAR_COLUMNS, FACT_CAR
 
 
@@ -131,7 +132,8 @@ def fact_car(
     versions = dim_car_rows.select("dim_carid", "manufacturer", "airbags", "engine_volume", "interior").join(
         car_lookup.select("carid", "manufacturer"), "manufacturer"
     )
-    joined = versions.join(dated, "carid").join(f_dims, "carid")
+    # Few manufacturers hold all versions: never shuffle the versions on carid.
+    joined = join_small(join_small(versions, dated, ["carid"]), f_dims, ["carid"])
     rows = F.col("pairs") * F.col("f")
     fact = joined.select(
         "dim_carid",

@@ -165,17 +165,12 @@ class WarehouseRun:
 
     # ---------------------------------------------------------- normalize
 
+    def all_lookups(self) -> DataFrame:
+        """The eight lookups built in one pass: (lookup, value, id)."""
+        return self.table("lookups", lambda: normalize.all_lookups(self.staged()))
+
     def lookup(self, name: str) -> DataFrame:
-        s = self.staged()
-        builders = {
-            "year": lambda: normalize.year_lookup(s),
-            "car": lambda: normalize.manufacturer_lookup(s),
-            "model": lambda: normalize.model_lookup(s),
-        }
-        for attr, (key, value, source) in normalize.ATTRIBUTE_LOOKUPS.items():
-            builders[attr] = (lambda v=value, k=key, src=source: normalize.dense_lookup(
-                s.car.select(F.col(src).alias(v)), v, k))
-        return self.table(name, builders[name])
+        return self.table(name, lambda: normalize.lookup_table(self.all_lookups(), name))
 
     def lookups(self) -> normalize.Lookups:
         return normalize.Lookups(
