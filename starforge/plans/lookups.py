@@ -4,9 +4,10 @@ Batches are calendar months of scrape time. A month's model names not seen
 in any earlier month get keys continuing above the highest key issued, in
 code-point order within the month, so keys never change once issued.
 
-Each run appends one version holding the new keys of every month after
-the last one already stored; a run that stops before its commit leaves
-nothing behind, and the next run redoes the same months with the same keys.
+Each month's new keys are committed as their own version of the stored
+lookup, tagged with the month. A run that stops part-way resumes after the
+last committed month: the keys of later months are computed the same way
+again, continuing above what is stored.
 """
 
 from __future__ import annotations
@@ -15,26 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import assign_keys, max_key
+from starforge.schemas import schema
+from starforge.session import materialize
 from starforge.sources.tables import TableStore
 
-LOOKUP_SCHEMA = "model_name string, modelid bigint, first_month date"
+LOOKUP_SCHEMA = schema("model_name string, modelid bigint, first_month date")
+
+
+def _month_tag(month) -> str:
+    return f"month-{month:%Y%m}"
 
 
 def grow_model_keys(rows: DataFrame, store: TableStore, name: str = "model_keys") -> DataFrame:
-    """Append keys for models first seen in months after the stored ones; return the whole lookup."""
-    spark = rows.sparkSession
-    stored = store.read_appended(name, spark.createDataFrame([], LOOKUP_SCHEMA).schema)
+    """Append one version of new model keys per month after the stored ones; return the whole lookup.
+
+    The months to add are numbered in one pass: ranking new models by
+    (first month, name) above the highest stored key gives exactly the keys
+    that adding the months one at a time would give.
+    """
+    stored = store.read_appended(name, LOOKUP_SCHEMA)
     done = stored.agg(F.max("first_month")).first()[0]
     mark = max_key(stored, "modelid")
     monthly = rows.filter(F.col("model").isNotNull()).select(
         F.col("model").alias("model_name"), F.trunc(F.col("scraped_at"), "month").cast("date").alias("month")
     )
-    if done is not None:
-        monthly = monthly.filter(F.col("month") > F.lit(done))
     first_seen = monthly.groupBy("model_name").agg(F.min("month").alias("first_month"))
     new = first_seen.join(stored.select("model_name"), "model_name", "left_anti")
-    keyed = assign_keys(new, ["first_month", "model_name"], "modelid", offset=mark)
-    last_month = first_seen.agg(F.max("first_month")).first()[0]
-    if last_month is not None:
-        store.write(name, keyed.select("model_name", "modelid", "first_month"), tag=f"through-{last_month:%Y%m}")
-    return store.read_appended(name, spark.createDataFrame([], LOOKUP_SCHEMA).schema)
+    if done is not None:
+        new = new.filter(F.col("first_month") > F.lit(done))
+    keyed = materialize(assign_keys(new, ["first_month", "model_name"], "modelid", offset=mark))
+    # One value per calendar month with new names: bounded by the time span, not the data size.
+    months = [r[0] for r in keyed.select("first_month").distinct().orderBy("first_month").collect()]
+    for month in months:
+        batch = keyed.filter(F.col("first_month") == F.lit(month)).select("model_name", "modelid", "first_month")
+        store.write(name, batch, tag=_month_tag(month))
+    return store.read_appended(name, LOOKUP_SCHEMA)

@@ -129,10 +129,15 @@ def fact_car(
         .join(dim_gear_box_rows, F.col("gearboxid") == F.col("dim_gear_boxid"))
         .select("carid", "dim_prodyearid", "dim_gear_boxid", "f")
     )
-    versions = dim_car_rows.select("dim_carid", "manufacturer", "airbags", "engine_volume", "interior").join(
-        car_lookup.select("carid", "manufacturer"), "manufacturer"
+    # Each version expands into (dates x year/gearbox groups) fact rows, so spread
+    # the versions evenly before the expansion; never shuffle them on carid, as
+    # few manufacturers hold all versions.
+    spread = int(dim_car_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions = (
+        dim_car_rows.select("dim_carid", "manufacturer", "airbags", "engine_volume", "interior")
+        .join(car_lookup.select("carid", "manufacturer"), "manufacturer")
+        .repartition(spread, "dim_carid")
     )
-    # Few manufacturers hold all versions: never shuffle the versions on carid.
     joined = join_small(join_small(versions, dated, ["carid"]), f_dims, ["carid"])
     rows = F.col("pairs") * F.col("f")
     fact = joined.select(

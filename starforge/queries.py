@@ -642,3 +642,13 @@ def listing_price_model(spark: SparkSession, root: str, out_root: str | None = N
     listings = read_feed(spark, root, "car_listings")
     clean = cleaning.clean_features(listings).rows
     return train_and_predict(clean, listings.select("id", "price"), _out(spark, "listing_price_model", out_root))
+
+
+def rejects_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Quarantined rows per feed and failing column, from one cleaning and staging run."""
+    run = _run(spark, root, "rejects_summary", out_root)
+    return (
+        cleaning.explode_rejects(run.rejects())
+        .groupBy("feed", "column_name")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("record_id").alias("records"))
+    )
