@@ -9,6 +9,7 @@ record_id, failed_columns, raw_values).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,6 +47,14 @@ USED_TITLE_THRESHOLD = 3
 UNUSED_LISTING_COLUMNS = ["price", "levy", "drive_wheels", "doors", "wheel"]
 
 
+# Stores a DataFrame once and returns it read back (a checkpoint or a written table).
+Persist = Callable[[DataFrame], DataFrame]
+
+
+def _persisted(df: DataFrame, persist: Persist | None) -> DataFrame:
+    return persist(df) if persist is not None else df
+
+
 @dataclass
 class Cleaned:
     rows: DataFrame
@@ -135,12 +144,15 @@ def _new_clean_columns() -> list[Column]:
     ]
 
 
-def clean_new_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> Cleaned:
+def clean_new_prices(raw: DataFrame, keep: tuple[str, ...] = (), persist: Persist | None = None) -> Cleaned:
     """Split titles, classify gearboxes, clean model names, parse prices, changes and dates.
 
     ``keep`` names raw columns carried beside the cleaned ones (e.g. scrape_order).
+    ``persist``, when given, stores the parsed rows once (with their failure
+    flags) so that the cleaned rows and the rejects are both read from it
+    instead of parsing twice.
     """
-    parsed = parse_new_price_rows(raw)
+    parsed = _persisted(parse_new_price_rows(raw), persist)
     bad = _any([F.col(f"_bad_{c}") for c in NEW_PRICE_FIELDS])
     good = parsed.filter(~bad).select(*[F.col(k) for k in keep], *_new_clean_columns())
     rejects = _rejects(
@@ -162,7 +174,7 @@ def new_price_failures(raw: DataFrame) -> DataFrame:
 USED_PRICE_FIELDS = ["average_price", "minimum_price", "maximum_price"]
 
 
-def clean_used_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> Cleaned:
+def clean_used_prices(raw: DataFrame, keep: tuple[str, ...] = (), persist: Persist | None = None) -> Cleaned:
     """Drop incomplete rows, split titles by the used-feed rule and parse the three prices."""
     text = set(string_columns(raw))
     complete = raw.filter(~_any([is_missing(c) if c in text else F.col(c).isNull() for c in raw.columns]))
@@ -175,8 +187,10 @@ def clean_used_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> Cleaned:
         title["prod_year"].alias("_year"),
         title["tokens"].alias("_ntok"),
     )
-    failures = {c: F.col(f"_{c}").isNull() for c in USED_PRICE_FIELDS}
-    failures["car_model"] = F.col("_ntok") < 2
+    flags = {c: F.col(f"_{c}").isNull() for c in USED_PRICE_FIELDS}
+    flags["car_model"] = F.col("_ntok") < 2
+    parsed = _persisted(parsed.withColumns({f"_bad_{c}": v for c, v in flags.items()}), persist)
+    failures = {c: F.col(f"_bad_{c}") for c in flags}
     bad = _any(failures.values())
     good = parsed.filter(~bad).select(
         *[F.col(k) for k in keep],
@@ -195,7 +209,7 @@ def clean_used_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> Cleaned:
 FEATURE_ZERO_COLUMNS = ["id", "prod_year", "mileage", "cylinders", "airbags"]
 
 
-def clean_features(raw: DataFrame) -> Cleaned:
+def clean_features(raw: DataFrame, persist: Persist | None = None) -> Cleaned:
     """Typed, complete feature rows from the listings feed.
 
     Unused columns go first, so their nulls never remove rows. Engine volume
@@ -211,10 +225,12 @@ def clean_features(raw: DataFrame) -> Cleaned:
         parse_first_int("mileage").alias("_mil"),
         nan_to_null("cylinders").alias("_cyl"),
     )
-    failures = {
+    flags = {
         "engine_volume": F.col("engine_volume").isNotNull() & F.col("_ev").isNull(),
         "mileage": F.col("mileage").isNotNull() & F.col("_mil").isNull(),
     }
+    parsed = _persisted(parsed.withColumns({f"_bad_{c}": v for c, v in flags.items()}), persist)
+    failures = {c: F.col(f"_bad_{c}") for c in flags}
     bad = _any(failures.values())
     typed = parsed.filter(~bad).select(
         F.col("id"),

@@ -37,7 +37,7 @@ from starforge.plans.warehouse import (
     WarehouseRun,
 )
 from starforge.schemas import CAR_LISTINGS, MAX_TEXT_LENGTH, RAW_FEEDS
-from starforge.session import fresh_work_path
+from starforge.session import fresh_work_path, materialize
 from starforge.sources.feeds import csv_read, csv_write, read_feed
 from starforge.sources.tables import TableStore
 
@@ -63,7 +63,7 @@ def _store_and_read(spark: SparkSession, name: str, df: DataFrame, out_root: str
 def clean_features_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Typed, complete feature rows; rejects are stored and the rows exported as headed CSV."""
     out = _out(spark, "clean_features_feed", out_root)
-    c = cleaning.clean_features(read_feed(spark, root, "car_listings"))
+    c = cleaning.clean_features(read_feed(spark, root, "car_listings"), persist=materialize)
     TableStore(spark, out).write("rejects", c.rejects)
     csv_write(c.rows, f"{out}/csv")
     return c.rows
@@ -72,7 +72,7 @@ def clean_features_feed(spark: SparkSession, root: str, out_root: str | None = N
 def clean_new_price_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Parsed new-price rows; unparsable rows are stored as rejects and the rest exported as CSV."""
     out = _out(spark, "clean_new_price_feed", out_root)
-    c = cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed"))
+    c = cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed"), persist=materialize)
     TableStore(spark, out).write("rejects", c.rejects)
     csv_write(c.rows, f"{out}/csv")
     return c.rows
@@ -81,7 +81,7 @@ def clean_new_price_feed(spark: SparkSession, root: str, out_root: str | None =
 def clean_used_price_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Complete, parsed used-price rows; unreadable prices are stored as rejects."""
     out = _out(spark, "clean_used_price_feed", out_root)
-    c = cleaning.clean_used_prices(read_feed(spark, root, "used_price_feed"))
+    c = cleaning.clean_used_prices(read_feed(spark, root, "used_price_feed"), persist=materialize)
     TableStore(spark, out).write("rejects", c.rejects)
     csv_write(c.rows, f"{out}/csv")
     return c.rows
@@ -398,8 +398,13 @@ def build_fact_car(spark: SparkSession, root: str, out_root: str | None = None,
 
 
 def build_warehouse(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Raw feeds to all twenty tables in one run, published as one version; row counts."""
-    return _run(spark, root, "build_warehouse", out_root, as_of).publish(WAREHOUSE_TABLES)
+    """Raw feeds to all twenty tables in one run, published as one version; row counts.
+
+    Unparsable and oversize rows are quarantined in the run's rejects table.
+    """
+    run = _run(spark, root, "build_warehouse", out_root, as_of)
+    run.rejects()
+    return run.publish(WAREHOUSE_TABLES)
 
 
 def check_primary_keys(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
