@@ -3,8 +3,9 @@
 Lookups are keyed distinct values (null included, never joined). A priced
 vehicle is one (manufacturer, model, year, condition); each dated new price
 and monthly used price attaches to every priced-vehicle row of its vehicle,
-whatever the condition, as the source design does. Keys are dense ranks of
-the natural values, so a rerun gives the same ids.
+whatever the condition, so a vehicle in both feeds gets each price under
+both of its rows. Keys are dense ranks of the natural values, so a rerun
+gives the same ids.
 
 Every step reduces rows before it joins: price rows are made distinct on
 their natural values first, so a vehicle holding a large share of the feed

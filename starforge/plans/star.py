@@ -1,9 +1,9 @@
 """Star schema: vehicle, gear box, production-year and date dimensions, and the fact.
 
-The fact follows the source design's manufacturer-wide join: each vehicle
-version is paired with every (new price, used price) pair of every priced
-vehicle of its manufacturer, and with every feature row of that
-manufacturer for the year and gear box. Joined literally, that is a
+The fact uses a manufacturer-wide join: each vehicle version is paired
+with every (new price, used price) pair of every priced vehicle of its
+manufacturer, and with every feature row of that manufacturer for the year
+and gear box. Joined literally, that is a
 many-to-many explosion (billions of rows at modest scale). Here it is
 computed by eager aggregation: each input is aggregated to the grain it
 contributes before any join, so every join is between small aggregates and
