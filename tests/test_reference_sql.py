@@ -15,7 +15,11 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["sentinel_price_filter", "incomplete_used_rows", "classify_gearbox", "scd2_apply_changes"])
+@pytest.mark.parametrize(
+    "name",
+    ["sentinel_price_filter", "incomplete_used_rows", "classify_gearbox", "scd2_apply_changes",
+     "late_scrape_report", "parse_price_dates", "profile_feed_nulls", "scd2_late_change_rejects"],
+)
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     odd = f"{data_dir}/odd"
     got = rows_of(getattr(Q, name)(spark, odd))
