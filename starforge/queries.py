@@ -188,14 +188,14 @@ def gearbox_mix_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
     return reports.gearbox_mix(cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed")).rows)
 
 
-def _distinct_clean_new(spark: SparkSession, root: str) -> DataFrame:
+def distinct_clean_new_prices(spark: SparkSession, root: str) -> DataFrame:
     rows = read_feed(spark, root, "new_price_feed").dropDuplicates(["scrape_order"])
     return cleaning.clean_new_prices(rows, keep=("scrape_order", "scraped_at")).rows
 
 
 def approx_new_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate new-price quartiles per manufacturer over distinct parsable scrape orders."""
-    return reports.approx_new_price_quantiles(_distinct_clean_new(spark, root))
+    return reports.approx_new_price_quantiles(distinct_clean_new_prices(spark, root))
 
 
 def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -635,7 +635,7 @@ def incremental_model_keys(spark: SparkSession, root: str, out_root: str | None
     """The model-name lookup grown month by month of scrape time, keys continuing above the highest issued."""
     from starforge.plans.lookups import grow_model_keys
 
-    rows = _distinct_clean_new(spark, root)
+    rows = distinct_clean_new_prices(spark, root)
     store = TableStore(spark, _out(spark, "incremental_model_keys", out_root))
     return grow_model_keys(rows, store)
 
