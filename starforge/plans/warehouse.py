@@ -146,21 +146,25 @@ class WarehouseRun:
     def staging_old_car(self) -> DataFrame:
         return self.table("staging_old_car", lambda: staging.stage_used_prices(self.clean_used()).rows)
 
-    def rejects(self) -> DataFrame:
-        """Rows quarantined by the cleaning and staging steps of all three feeds."""
+    def feed_rejects(self, feed: str) -> DataFrame:
+        """Rows of one feed quarantined by cleaning (unparsable) or staging (oversize)."""
 
         def build():
-            parts = [
-                self._cleaned("car_listings").rejects,
-                self._cleaned("new_price_feed").rejects,
-                self._cleaned("used_price_feed").rejects,
-                staging.stage_features(self.clean_features()).rejects,
-                staging.typed_new_prices(self.clean_new()).rejects,
-                staging.typed_used_prices(self.clean_used()).rejects,
-            ]
-            return union_all(parts)
-
-        return self.table("rejects", build)
+            cleaned = self._cleaned(feed)
+            if feed == "new_price_feed":
+                typed = staging.typed_new_prices(self.clean_new())
+            elif feed == "used_price_feed":
+                typed = staging.typed_used_prices(self.clean_used())
+            else:
+                typed = staging.stage_features(self.clean_features())
+            return cleaned.rejects.unionByName(typed.rejects)
+
+        return self.table(f"rejects_{feed}", build)
+
+    def rejects(self) -> DataFrame:
+        """Rows quarantined by the cleaning and staging steps of all three feeds."""
+        feeds = ["car_listings", "new_price_feed", "used_price_feed"]
+        return self.table("rejects", lambda: union_all([self.feed_rejects(f) for f in feeds]))
 
     def duplicate_feature_report(self) -> DataFrame:
         return self.table("duplicate_feature_report", lambda: staging.duplicate_feature_report(self.staging_car()))

@@ -255,18 +255,25 @@ def inner_space_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The staging_car table (feed ids kept, nothing deleted), stored."""
-    return _run(spark, root, "stage_features", out_root).staging_car()
+    """The staging_car table (feed ids kept, nothing deleted), stored with its rejects and duplicate report."""
+    run = _run(spark, root, "stage_features", out_root)
+    run.feed_rejects("car_listings")
+    run.duplicate_feature_report()
+    return run.staging_car()
 
 
 def stage_new_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The staging_new_car table with keys and every copy of duplicated rows removed, stored."""
-    return _run(spark, root, "stage_new_prices", out_root).staging_new_car()
+    """The staging_new_car table with keys and every copy of duplicated rows removed, stored with rejects."""
+    run = _run(spark, root, "stage_new_prices", out_root)
+    run.feed_rejects("new_price_feed")
+    return run.staging_new_car()
 
 
 def stage_used_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The staging_old_car table with keys and every copy of duplicated rows removed, stored."""
-    return _run(spark, root, "stage_used_prices", out_root).staging_old_car()
+    """The staging_old_car table with keys and every copy of duplicated rows removed, stored with rejects."""
+    run = _run(spark, root, "stage_used_prices", out_root)
+    run.feed_rejects("used_price_feed")
+    return run.staging_old_car()
 
 
 def stage_feeds(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
