@@ -21,6 +21,8 @@ from pyspark.sql.types import (
 _SIMPLE_TYPES: dict[str, DataType] = {
     "string": StringType(),
     "bigint": LongType(),
+    "long": LongType(),
+    "integer": IntegerType(),
     "int": IntegerType(),
     "double": DoubleType(),
     "boolean": BooleanType(),

@@ -13,7 +13,6 @@ makes replays of a step idempotent.
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from dataclasses import dataclass
@@ -125,14 +124,3 @@ class TableStore:
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(v.path)
-
-
-def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    """Commit a small JSON document as a one-row table (used for run manifests)."""
-    df = spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "doc string")
-    df.coalesce(1).write.mode("errorifexists").text(path)
-
-
-def read_marker(spark: SparkSession, path: str) -> dict:
-    rows = spark.read.text(path).take(1)
-    return json.loads(rows[0][0])
