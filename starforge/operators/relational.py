@@ -73,6 +73,20 @@ def delete_using(df: DataFrame, other: DataFrame, on: Column, where: Column | No
     return df.join(other, cond, "left_anti")
 
 
+def scalar_lookup_join(df: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join where each key must find at most one target row, as a scalar subquery demands.
+
+    Rows whose key finds no target row drop (a null key never matches); a key
+    held by two target rows is an error, checked before joining.
+    """
+    from starforge.operators.quality import IntegrityError, duplicate_groups
+
+    keyed = target.dropna(subset=list(on))
+    if duplicate_groups(keyed, list(on)).take(1):
+        raise IntegrityError(f"lookup keys {list(on)} are not unique")
+    return df.join(keyed, list(on), "inner")
+
+
 def fanout_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Many-to-many inner join that keeps multiplicity."""
     return left.join(right, list(on), "inner")

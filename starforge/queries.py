@@ -39,7 +39,7 @@ from starforge.plans.warehouse import (
 from starforge.schemas import CAR_LISTINGS, MAX_TEXT_LENGTH, RAW_FEEDS
 from starforge.session import fresh_work_path, materialize
 from starforge.sources.feeds import csv_read, csv_write, read_feed
-from starforge.sources.tables import TableStore
+from starforge.sources.tables import TableStore, write_clustered
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"
 
@@ -435,12 +435,7 @@ def write_fact_clustered(spark: SparkSession, root: str, out_root: str | None =
     run = WarehouseRun(spark, root, out)
     fact = run.fact_car()
     path = f"{out}/fact_car_clustered"
-    (
-        fact.repartitionByRange("date_id", "dim_carid")
-        .sortWithinPartitions("date_id", "dim_carid")
-        .write.partitionBy("date_id")
-        .parquet(path)
-    )
+    write_clustered(fact, path, ["date_id"], ["dim_carid"])
     back = spark.read.schema(fact.schema).parquet(path)
     return back.select(*fact.columns)
 

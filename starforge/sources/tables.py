@@ -124,3 +124,39 @@ class TableStore:
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(v.path)
+
+
+def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str]) -> None:
+    """Write ``df`` partitioned into folders by ``partition_by``, each file sorted by ``sort_by``.
+
+    Rows are range-partitioned on (partition_by, sort_by), so a busy partition
+    value is split over several tasks while every file stays sorted; a read
+    filtered on a partition column opens only the matching folders.
+    """
+    keys = [*partition_by, *sort_by]
+    (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .write.mode("errorifexists")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def insert_select(store: TableStore, name: str, df: DataFrame, schema, defaults=None, tag: str = "") -> Version:
+    """Append ``df`` to a stored table with a declared schema: a new version holding old and new rows.
+
+    Columns are matched by name; missing ones get their default (or null),
+    and values are cast as a database casts on insert (fractions round into
+    integer columns).
+    """
+    from pyspark.sql.types import StructType
+
+    from starforge.operators.columns import apply_defaults, assignment_cast
+
+    present = StructType([f for f in schema.fields if f.name in df.columns])
+    rows = apply_defaults(assignment_cast(df, present), schema, defaults)
+    current = store.latest(name)
+    if current is not None:
+        rows = store.read(name, current).select(*schema.fieldNames()).unionByName(rows)
+    return store.write(name, rows, tag=tag)

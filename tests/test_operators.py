@@ -73,3 +73,30 @@ def test_mutation_and_checks(spark, people):
     long_text = spark.createDataFrame([(1, "x" * 300, 123456789.5), (2, "ok", 1.0)], "id long, t string, d double")
     bad = quality.type_violations(long_text, schema("t string, d decimal(10,2)"), "id", 255).collect()
     assert sorted((r.column_name, r.problem, r.value_length) for r in bad) == [("d", "overflow", None), ("t", "too_long", 300)]
+
+
+def test_aggregates_and_scalar_lookup(spark, people):
+    from starforge.operators import aggregates
+
+    ext = {r.id: (r.min_score, r.max_score) for r in aggregates.group_extremes(people, ["id"], ["score"]).collect()}
+    assert ext[2] == (None, None) and ext[3] == (0, 0)
+    assert {r.id: r.n for r in aggregates.count_where(people, ["id"], F.col("score") > 5, "n").collect()}[2] == 0
+    assert aggregates.distinct_rows(people, ["id", "name"]).count() == 4
+    lookup = spark.createDataFrame([(1, "one"), (3, "three"), (None, "none")], "id long, label string")
+    assert sorted(r.id for r in relational.scalar_lookup_join(people, lookup, ["id"]).collect()) == [1, 3, 3]
+    with pytest.raises(quality.IntegrityError):
+        relational.scalar_lookup_join(people, lookup.unionByName(lookup), ["id"])
+
+
+def test_insert_select_and_clustered_write(spark, scratch):
+    from starforge.sources.tables import TableStore, insert_select, write_clustered
+
+    store = TableStore(spark, scratch)
+    target = schema("k long, v int, note string")
+    insert_select(store, "t", spark.createDataFrame([(1, 2.5)], "k long, v double"), target)
+    insert_select(store, "t", spark.createDataFrame([(2, -2.5, "x")], "k long, v double, note string"), target)
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, 3, None), (2, -3, "x")]
+    df = spark.range(100).select((F.col("id") % 3).alias("day"), F.col("id").alias("car"))
+    write_clustered(df, f"{scratch}/c", ["day"], ["car"])
+    back = spark.read.parquet(f"{scratch}/c")
+    assert back.count() == 100 and back.filter("day = 1").count() == 33
