@@ -189,6 +189,7 @@ def gearbox_mix_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_clean_new_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned new-price rows, one per distinct scrape order, with scrape order and time kept."""
     rows = read_feed(spark, root, "new_price_feed").dropDuplicates(["scrape_order"])
     return cleaning.clean_new_prices(rows, keep=("scrape_order", "scraped_at")).rows
 
@@ -325,14 +326,17 @@ def assign_surrogate_keys(spark: SparkSession, root: str, out_root: str | None =
 
 
 def build_year_lookup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The conformed production-year lookup of all three staged feeds, stored: (yearid, prod_year)."""
     return _run(spark, root, "build_year_lookup", out_root).lookup("year")
 
 
 def build_manufacturer_lookup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The conformed, lower-cased manufacturer lookup of all three staged feeds, stored: (carid, manufacturer)."""
     return _run(spark, root, "build_manufacturer_lookup", out_root).lookup("car")
 
 
 def build_model_lookup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The conformed model-name lookup (case kept) of all three staged feeds, stored: (modelid, model_name)."""
     return _run(spark, root, "build_model_lookup", out_root).lookup("model")
 
 
@@ -350,18 +354,21 @@ def build_car_price(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def build_new_car_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Distinct dated new prices attached to every priced-vehicle row of their vehicle, stored with ids."""
     run = _run(spark, root, "build_new_car_prices", out_root)
     run.new_car_prices()
     return run.new_car_prices_natural().drop("carpriceid")
 
 
 def build_old_car_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Distinct monthly used price ranges attached to every priced-vehicle row of their vehicle, stored with ids."""
     run = _run(spark, root, "build_old_car_prices", out_root)
     run.old_car_prices()
     return run.old_car_prices_natural().drop("carpriceid")
 
 
 def build_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Distinct vehicle specifications with their measures, stored with eight lookup ids; shown with texts."""
     run = _run(spark, root, "build_features", out_root)
     run.features()
     cols = ["featureid", *normalize.FEATURE_TEXT, *normalize.FEATURE_MEASURES]
@@ -378,18 +385,22 @@ def normalize_feeds(spark: SparkSession, root: str, out_root: str | None = None,
 
 
 def build_dim_car(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The vehicle dimension: one current version per feature, stamped with the load time, stored."""
     return _run(spark, root, "build_dim_car", out_root, as_of).dim_car()
 
 
 def build_dim_gear_box(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The gear box dimension, a copy of the gear box lookup reusing its ids, stored."""
     return _run(spark, root, "build_dim_gear_box", out_root).dim_gear_box()
 
 
 def build_dim_prodyear(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The production-year dimension, a copy of the year lookup reusing its ids, stored."""
     return _run(spark, root, "build_dim_prodyear", out_root).dim_prodyear()
 
 
 def build_date_dim(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The date dimension over the dates that carry prices, with padded English names, stored."""
     return _run(spark, root, "build_date_dim", out_root).date_dim()
 
 
@@ -451,16 +462,19 @@ def csv_feed_roundtrip(spark: SparkSession, root: str, out_root: str | None = No
 
 
 def price_extremes_by_manufacturer_date(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Per manufacturer and new-price date: price pairs, change extremes and the used price range."""
     run = _run(spark, root, "price_extremes_by_manufacturer_date", out_root)
     return reports.price_extremes_by_manufacturer_date(run.staging_new_car(), run.staging_old_car())
 
 
 def new_vs_used_price_gap(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Latest new price against latest used average price for vehicles in both feeds."""
     run = _run(spark, root, "new_vs_used_price_gap", out_root)
     return reports.new_vs_used_price_gap(run.staging_new_car(), run.staging_old_car())
 
 
 def used_price_monthly_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Staged used prices per vehicle and month: rows, lowest minimum, highest maximum, mean average."""
     run = _run(spark, root, "used_price_monthly_summary", out_root)
     return reports.used_price_monthly_summary(run.staging_old_car())
 
