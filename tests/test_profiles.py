@@ -41,3 +41,45 @@ def test_strip_leaves_no_edge_whitespace(spark, data_dir):
     assert sorted((r.id, r.model) for r in out) == sorted(
         (r.id, r.model.strip() if r.model is not None else None) for r in raw
     )
+
+
+def _text(v):
+    """A value as the profiles render it: plain integers, repr of floats, trimmed timestamps."""
+    import datetime as dt
+
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, float):
+        return repr(v)
+    if isinstance(v, dt.datetime):
+        base = v.strftime("%Y-%m-%d %H:%M:%S")
+        frac = f"{v.microsecond:06d}".rstrip("0")
+        return f"{base}.{frac}" if frac else base
+    return str(v)
+
+
+def test_column_domains_and_incomplete_rows(spark, data_dir):
+    from collections import Counter
+
+    root = f"{data_dir}/odd"
+    listings = read_feed(spark, root, "car_listings")
+    want = Counter((c, _text(r[c])) for r in listings.collect() for c in listings.columns)
+    got = {(r.column_name, r.value): r.rows for r in Q.profile_column_domains(spark, root).collect()}
+    assert got == dict(want)
+
+    used = read_feed(spark, root, "used_price_feed")
+    incomplete = [r for r in used.collect() if any(v is None for v in r)]
+    want_inc = {(c, _text(r[c])) for r in incomplete for c in used.columns[1:]}
+    got_inc = {(r.column_name, r.value) for r in Q.profile_incomplete_rows(spark, root).collect()}
+    assert got_inc == want_inc
+
+
+def test_csv_scan_reads_missing_tokens_as_null(spark, scratch):
+    from starforge.sources.feeds import csv_scan
+
+    path = f"{scratch}/in.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        # A made-up feed file: quoted commas, doubled quotes and missing-value tokens.
+        f.write('id,name,price\n1,"Road ""Star"", 2",N/A\n2,NA,"1,000 CUR"\n3,null,\n')
+    rows = sorted(tuple(r) for r in csv_scan(spark, path).collect())
+    assert rows == [("1", 'Road "Star", 2', None), ("2", None, "1,000 CUR"), ("3", None, None)]
