@@ -115,16 +115,12 @@ class WarehouseRun:
         return read_feed(self.spark, self.feeds_root, name)
 
     def _cleaned(self, name: str) -> cleaning.Cleaned:
-        """Cleaned rows and rejects of a feed, both read from one stored parse of it."""
-
-        def persist(parsed: DataFrame) -> DataFrame:
-            return self.table(f"parsed_{name}", lambda: parsed)
-
+        """Cleaned rows and rejects of a feed (each parses the feed in one narrow pass)."""
         if name == "new_price_feed":
-            return cleaning.clean_new_prices(self.raw(name), keep=("scrape_order",), persist=persist)
+            return cleaning.clean_new_prices(self.raw(name), keep=("scrape_order",))
         if name == "used_price_feed":
-            return cleaning.clean_used_prices(self.raw(name), keep=("scrape_order",), persist=persist)
-        return cleaning.clean_features(self.raw(name), persist=persist)
+            return cleaning.clean_used_prices(self.raw(name), keep=("scrape_order",))
+        return cleaning.clean_features(self.raw(name))
 
     def clean_features(self) -> DataFrame:
         return self.table("clean_features", lambda: self._cleaned("car_listings").rows)
