@@ -28,8 +28,8 @@ from starforge.operators.quality import (
     union_all,
 )
 from starforge.plans import cleaning, normalize, staging, star
-from starforge.sources.feeds import csv_write, read_feed
-from starforge.sources.tables import TableStore
+from starforge.sources.feeds import csv_write, feed_path, read_feed
+from starforge.sources.tables import TableStore, input_fingerprint
 
 STAGING_TABLES = ["staging_car", "staging_new_car", "staging_old_car"]
 NORMALIZED_TABLES = [
@@ -71,8 +71,13 @@ FOREIGN_KEYS = [
 ]
 
 
-def run_key(feeds_root: str, as_of: str) -> str:
-    return hashlib.sha1(f"{feeds_root}|{as_of}".encode()).hexdigest()[:12]
+FEEDS = ["car_listings", "new_price_feed", "used_price_feed"]
+
+
+def run_key(spark: SparkSession, feeds_root: str, as_of: str) -> str:
+    """Identity of a run: its load time and the exact feed files it reads."""
+    files = input_fingerprint(spark, [feed_path(feeds_root, f) for f in FEEDS])
+    return hashlib.sha1(f"{feeds_root}|{as_of}|{files}".encode()).hexdigest()[:12]
 
 
 class WarehouseRun:
@@ -83,7 +88,7 @@ class WarehouseRun:
         self.feeds_root = feeds_root
         self.root = root.rstrip("/")
         self.as_of = as_of
-        self.key = run_key(feeds_root, as_of)
+        self.key = run_key(spark, feeds_root, as_of)
         self.run_root = f"{self.root}/runs/{self.key}"
         self.store = TableStore(spark, self.run_root)
         self._cache: dict[str, DataFrame] = {}

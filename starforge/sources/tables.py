@@ -40,6 +40,30 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Listing metadata only: no file is read. A changed, added or removed input
+    file changes the digest.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in sorted(paths):
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 

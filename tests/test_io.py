@@ -31,3 +31,21 @@ def test_store_versions_and_tags(spark, scratch):
     assert store.read_appended("t", spark.range(1).schema).count() == 10
     assert store.latest("t").number == 2
     assert store.read("t").agg(F.max("id")).first()[0] == 6
+
+
+def test_warehouse_run_resumes_and_notices_new_inputs(spark, sf0001, scratch):
+    import os
+    import shutil
+
+    from starforge.plans.warehouse import WarehouseRun
+
+    feeds = f"{scratch}/feeds"
+    shutil.copytree(sf0001, feeds)
+    first = WarehouseRun(spark, feeds, f"{scratch}/wh")
+    keys = sorted(tuple(r) for r in first.lookup("year").collect())
+    again = WarehouseRun(spark, feeds, f"{scratch}/wh")
+    assert again.key == first.key and again.store.latest("year").path == first.store.latest("year").path
+    assert sorted(tuple(r) for r in again.lookup("year").collect()) == keys
+    # A feed file replaced in place (new modification time) is a new input: a new run.
+    os.utime(f"{feeds}/car_listings.parquet", (1_700_000_000, 1_700_000_000))
+    assert WarehouseRun(spark, feeds, f"{scratch}/wh").key != first.key
