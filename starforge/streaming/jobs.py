@@ -199,6 +199,16 @@ def _latest_or_empty(store: TableStore, name: str, schema: StructType) -> DataFr
     return store.read(name, last) if last else store.spark.createDataFrame([], schema)
 
 
+def _before_batch(store: TableStore, name: str, schema: StructType, tag: str) -> DataFrame:
+    """The table as the previous batch left it (versions tagged before ``tag``).
+
+    A batch replayed after committing some of its outputs must start from
+    the same inputs as its first attempt, not from its own partial writes.
+    """
+    earlier = [v for v in store.tagged(name) if v.tag < tag]
+    return store.read(name, earlier[-1]) if earlier else store.spark.createDataFrame([], schema)
+
+
 def upsert_current_features_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
                                    source_path: str | None = None) -> DataFrame:
     """Current state per feature from the streamed change feed; the greatest (ts, seq) wins.
@@ -233,19 +243,23 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
     lower-sequenced change of the same key (using the stored highest time per
     key and an ordered scan within the batch); close each touched key's
     current version at its first applied change; open a version for every
-    applied insert or update, closed by the key's next applied change. Each
-    batch commits rejects, then state, then the new dimension version, all
-    tagged by batch id, so a replayed batch changes nothing.
+    applied insert or update, closed by the key's next applied change.
+
+    Closed versions never change, so they are appended once (``closed``),
+    while only the current versions (one per live key) are rewritten per
+    batch (``current``). Each batch commits rejects, closed versions, state
+    and then current versions, all tagged by batch id, so a replayed batch
+    writes nothing twice.
     """
     store = TableStore(spark, out)
     stream = read_feed_stream(spark, root, "feature_changes", max_files_per_trigger, source_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
-        if store.find("dim_car", tag) is not None:
+        if store.find("current", tag) is not None:
             return
-        state = _latest_or_empty(store, "state", STATE_SCHEMA)
-        dim = _latest_or_empty(store, "dim_car", DIM_CAR)
+        state = _before_batch(store, "state", STATE_SCHEMA, tag)
+        current = _before_batch(store, "current", DIM_CAR, tag)
         events = batch.dropDuplicates(["seq"]).join(
             state.select("featureid", "last_seq", "max_ts"), "featureid", "left"
         )
@@ -258,17 +272,15 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
 
         applied = flagged.filter(~F.col("_late")).select(*cols)
         firsts = applied.groupBy("featureid").agg(F.min("ts").alias("_first_ts"))
-        touched_current = dim.filter(F.col("current_flag")).join(firsts, "featureid")
-        closed = touched_current.withColumns(
+        touched = current.join(firsts, "featureid")
+        closed_now = touched.withColumns(
             {"current_flag": F.lit(False), "expired_timestamp": F.col("_first_ts")}
         ).select(*DIM_CAR_COLUMNS)
-        kept = dim.join(touched_current.select("dim_carid"), "dim_carid", "left_anti")
         opened = scd2.apply_changes(applied)
-        new_dim = kept.unionByName(closed).unionByName(opened)
+        store.write("closed", closed_now.unionByName(opened.filter(~F.col("current_flag"))), tag=tag)
 
         seen = batch.groupBy("featureid").agg(F.max("seq").alias("b_seq"), F.max("ts").alias("b_ts"))
-        last_applied = applied.groupBy("featureid").agg(F.max_by("ts", F.struct("ts", "seq")).alias("a_ts"),
-                                                        F.max("seq").alias("a_seq"))
+        last_applied = applied.groupBy("featureid").agg(F.max_by("ts", F.struct("ts", "seq")).alias("a_ts"))
         new_state = (
             state.join(seen, "featureid", "full_outer").join(last_applied, "featureid", "left")
             .select(
@@ -279,10 +291,11 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
             )
         )
         store.write("state", new_state, tag=tag)
-        store.write("dim_car", new_dim, tag=tag)
+        kept = current.join(firsts.select("featureid"), "featureid", "left_anti").select(*DIM_CAR_COLUMNS)
+        store.write("current", kept.unionByName(opened.filter(F.col("current_flag"))), tag=tag)
 
     run_batches(stream, handle, f"{out}/_checkpoint")
-    return _latest_or_empty(store, "dim_car", DIM_CAR)
+    return store.read_appended("closed", DIM_CAR).unionByName(_latest_or_empty(store, "current", DIM_CAR))
 
 
 def late_change_rejects(spark: SparkSession, out: str) -> DataFrame:

@@ -71,3 +71,28 @@ def test_daily_stats_and_upserts_equal_batch(spark, sf0001, scratch):
     _land(_split(changes, "seq", 3, f"{scratch}/csplit"), cfeed)
     state = jobs.upsert_current_features_stream(spark, None, f"{scratch}/cout", max_files_per_trigger=1, source_path=cfeed)
     assert rows_of(state) == rows_of(scd2.current_state(scd2.distinct_changes(changes)))
+
+
+def test_change_stream_batch_replayed_after_partial_commit(spark, sf0001, scratch):
+    from starforge.sources.tables import TableStore
+
+    changes = read_feed(spark, sf0001, "feature_changes")
+    feed = f"{scratch}/feed"
+    _land(_split(changes, "seq", 2, f"{scratch}/split"), feed)
+    out = f"{scratch}/out"
+    full = jobs.change_stream_to_dimension(spark, None, out, max_files_per_trigger=1, source_path=feed)
+    expected = rows_of(full)
+    # Pretend the last batch stopped after committing its state but before its current versions:
+    # replay it from a copy of the output without that final commit.
+    store = TableStore(spark, out)
+    last_current = store.latest("current")
+    replay_out = f"{scratch}/replay"
+    last_name = last_current.path.rsplit("/", 1)[1]
+
+    def skip(folder, names):
+        # Leave out the final current-versions commit, and the stream checkpoint so every batch replays.
+        return [n for n in names if n == "_checkpoint" or (folder.endswith("/current") and n == last_name)]
+
+    shutil.copytree(out, replay_out, ignore=skip)
+    again = jobs.change_stream_to_dimension(spark, None, replay_out, max_files_per_trigger=1, source_path=feed)
+    assert rows_of(again) == expected
