@@ -130,30 +130,41 @@ def head_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) -> Da
     return df.orderBy(*order_by).limit(n)
 
 
-# Largest row count a joined side may have to be broadcast by ``join_small``.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size of a side that ``join_small`` broadcasts.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+# Per-value widths used to estimate a table's size (Spark's defaults; text counts 20 bytes).
+_WIDTHS = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4, "long": 8, "double": 8,
+           "timestamp": 8, "timestamp_ntz": 8, "decimal": 16, "string": 20, "binary": 100}
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rows times the schema's per-row width; nested or unknown types count 64 bytes."""
+    return rows * sum(_WIDTHS.get(f.dataType.typeName(), 64) for f in df.schema.fields)
 
 
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on: Sequence[str],
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
     salts: int | None = None,
 ) -> DataFrame:
     """Inner-join a large table to a table expected to be small, without skew on few keys.
 
     The small side is checkpointed and counted (one number reaches the
-    driver). Within ``max_rows`` it is broadcast, so the large side keeps its
-    own partitioning and a key holding most of its rows is still spread over
-    all tasks. Beyond that, both sides are salted: each large row gets one of
-    ``salts`` buckets and the small side is replicated once per bucket, so a
-    hot key is split ``salts`` ways in a shuffled join.
+    driver). When its estimated size is within ``max_bytes`` it is broadcast,
+    so the large side keeps its own partitioning and a key holding most of its
+    rows is still spread over all tasks. Beyond that, both sides are salted:
+    each large row gets one of ``salts`` buckets and the small side is
+    replicated once per bucket, so a hot key is split ``salts`` ways in a
+    shuffled join.
     """
     from starforge.session import materialize
 
     small = materialize(small)
-    if small.count() <= max_rows:
+    if estimated_bytes(small, small.count()) <= max_bytes:
         return big.join(F.broadcast(small), list(on), "inner")
     n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n)))

@@ -62,6 +62,6 @@ def test_join_small_salted_path_equals_broadcast(spark):
     big = spark.createDataFrame([(i % 3 if i % 5 else 0, i) for i in range(500)], "k long, v long")
     small = spark.createDataFrame([(k, k * 10 + j) for k in range(3) for j in range(4)], "k long, w long")
     broadcast = sorted(tuple(r) for r in join_small(big, small, ["k"]).collect())
-    salted = sorted(tuple(r) for r in join_small(big, small, ["k"], max_rows=0, salts=7).collect())
+    salted = sorted(tuple(r) for r in join_small(big, small, ["k"], max_bytes=0, salts=7).collect())
     plain = sorted(tuple(r) for r in big.join(small, "k").collect())
     assert broadcast == salted == plain
