@@ -120,12 +120,22 @@ class WarehouseRun:
         return read_feed(self.spark, self.feeds_root, name)
 
     def _cleaned(self, name: str) -> cleaning.Cleaned:
-        """Cleaned rows and rejects of a feed (each parses the feed in one narrow pass)."""
+        """Cleaned rows and rejects of a feed, both read from one stored parse of it.
+
+        Storing the parse first is faster even when only the rows are needed:
+        filtering on parse failures otherwise evaluates the parsers twice (the
+        filter is pushed below the projection), measured at 8.6 s against 4.7 s
+        for the new-price feed at sf0.1.
+        """
+
+        def persist(parsed: DataFrame) -> DataFrame:
+            return self.table(f"parsed_{name}", lambda: parsed)
+
         if name == "new_price_feed":
-            return cleaning.clean_new_prices(self.raw(name), keep=("scrape_order",))
+            return cleaning.clean_new_prices(self.raw(name), keep=("scrape_order",), persist=persist)
         if name == "used_price_feed":
-            return cleaning.clean_used_prices(self.raw(name), keep=("scrape_order",))
-        return cleaning.clean_features(self.raw(name))
+            return cleaning.clean_used_prices(self.raw(name), keep=("scrape_order",), persist=persist)
+        return cleaning.clean_features(self.raw(name), persist=persist)
 
     def clean_features(self) -> DataFrame:
         return self.table("clean_features", lambda: self._cleaned("car_listings").rows)
