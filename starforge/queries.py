@@ -185,13 +185,13 @@ def late_scrape_report(spark: SparkSession, root: str, days: int = 30) -> DataFr
 
 def gearbox_mix_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of gearbox classes over each manufacturer's cleaned new-price rows."""
-    return reports.gearbox_mix(cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed")).rows)
+    return reports.gearbox_mix(cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed"), persist=materialize).rows)
 
 
 def distinct_clean_new_prices(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned new-price rows, one per distinct scrape order, with scrape order and time kept."""
     rows = read_feed(spark, root, "new_price_feed").dropDuplicates(["scrape_order"])
-    return cleaning.clean_new_prices(rows, keep=("scrape_order", "scraped_at")).rows
+    return cleaning.clean_new_prices(rows, keep=("scrape_order", "scraped_at"), persist=materialize).rows
 
 
 def approx_new_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +249,7 @@ def profile_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def inner_space_report(spark: SparkSession, root: str) -> DataFrame:
     """Per column of the cleaned features, text cells still holding a space."""
-    return profiling.inner_space_counts(cleaning.clean_features(read_feed(spark, root, "car_listings")).rows)
+    return profiling.inner_space_counts(cleaning.clean_features(read_feed(spark, root, "car_listings"), persist=materialize).rows)
 
 
 # -------------------------------------------------------------------- staging
@@ -286,13 +286,13 @@ def stage_feeds(spark: SparkSession, root: str, out_root: str | None = None, as_
 
 def duplicate_feature_report(spark: SparkSession, root: str) -> DataFrame:
     """Staged feature rows repeated on the feature duplicate key."""
-    clean = cleaning.clean_features(read_feed(spark, root, "car_listings")).rows
+    clean = cleaning.clean_features(read_feed(spark, root, "car_listings"), persist=materialize).rows
     return staging.duplicate_feature_report(staging.stage_features(clean).rows)
 
 
 def duplicate_price_groups(spark: SparkSession, root: str) -> DataFrame:
     """Typed new-price rows occurring more than once, before the staging delete."""
-    clean = cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed")).rows
+    clean = cleaning.clean_new_prices(read_feed(spark, root, "new_price_feed"), persist=materialize).rows
     return staging.duplicate_new_price_groups(clean)
 
 
@@ -306,7 +306,7 @@ FEATURE_STAGING_TYPES = StructType(
 
 def typed_load_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Cleaned feature values the staging types cannot hold, one row per id and column, stored."""
-    clean = cleaning.clean_features(read_feed(spark, root, "car_listings")).rows.dropDuplicates(["id"])
+    clean = cleaning.clean_features(read_feed(spark, root, "car_listings"), persist=materialize).rows.dropDuplicates(["id"])
     problems = type_violations(clean, FEATURE_STAGING_TYPES, "id", MAX_TEXT_LENGTH)
     return _store_and_read(spark, "typed_load_rejects", problems, out_root, "rejects")
 
@@ -661,7 +661,7 @@ def listing_price_model(spark: SparkSession, root: str, out_root: str | None = N
     from starforge.plans.pricing import train_and_predict
 
     listings = read_feed(spark, root, "car_listings")
-    clean = cleaning.clean_features(listings).rows
+    clean = cleaning.clean_features(listings, persist=materialize).rows
     return train_and_predict(clean, listings.select("id", "price"), _out(spark, "listing_price_model", out_root))
 
 

@@ -31,6 +31,7 @@ from starforge.schemas import (
     FEATURE_CHANGES,
     schema,
 )
+from starforge.session import materialize
 from starforge.sources.tables import TableStore
 from starforge.streaming.sources import read_feed_stream
 
@@ -73,7 +74,7 @@ def clean_new_price_stream(spark: SparkSession, root: str, out: str, max_files_p
     stream = read_feed_stream(spark, root, "new_price_feed", max_files_per_trigger, source_path).dropDuplicates(["scrape_order"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleaning.clean_new_prices(batch, keep=NEW_STREAM_KEEP)
+        cleaned = cleaning.clean_new_prices(batch, keep=NEW_STREAM_KEEP, persist=materialize)
         store.write("rejects", cleaned.rejects, tag=_tag(batch_id))
         store.write("rows", cleaned.rows, tag=_tag(batch_id))
 
@@ -88,7 +89,7 @@ def clean_used_price_stream(spark: SparkSession, root: str, out: str, max_files_
     stream = read_feed_stream(spark, root, "used_price_feed", max_files_per_trigger, source_path).dropDuplicates(["scrape_order"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleaning.clean_used_prices(batch, keep=NEW_STREAM_KEEP)
+        cleaned = cleaning.clean_used_prices(batch, keep=NEW_STREAM_KEEP, persist=materialize)
         store.write("rejects", cleaned.rejects, tag=_tag(batch_id))
         store.write("rows", cleaned.rows, tag=_tag(batch_id))
 
@@ -140,7 +141,7 @@ def daily_new_price_stats_stream(spark: SparkSession, root: str, out: str, max_f
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.find("daily_stats", _tag(batch_id)) is not None:
             return
-        rows = cleaning.clean_new_prices(batch).rows
+        rows = cleaning.clean_new_prices(batch, persist=materialize).rows
         last = store.latest("daily_stats")
         stored = store.read("daily_stats", last) if last else spark.createDataFrame([], DAILY_SCHEMA)
         merged = merge_daily_stats(stored, _daily_partials(rows))
