@@ -25,12 +25,15 @@ from starforge.llm.tokens import mix, shingles, slices, words
 # Shingles are counted in this many slots to tell common ones from rare ones.
 _SLOTS = 1 << 20
 # A block holds about this many sets, and about this many shingles, at most.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SETS = 1024
+BLOCK_SHINGLES = 2 << 20
 
 # For every so many shingles of a set, its index holds one more than it must,
 # and two sets within the threshold share one more index shingle.
-_STEP = 32
+_STEP = 16
+
+# Bits of the filter that says which ids may be needed; its size is fixed.
+_FILTER_BITS = 1 << 26
 
 
 def _slot(runs: np.ndarray) -> np.ndarray:
@@ -50,7 +53,7 @@ def _common_slots(texts: DataFrame, n: int) -> np.ndarray:
             for part in slices(batch, "text"):
                 runs, _ = shingles(*words(part.column("text")), n)
                 seen += np.bincount(_slot(runs), minlength=_SLOTS)
-        high = np.flatnonzero(seen > 8 + 4 * seen.mean())
+        high = np.flatnonzero(seen > 4 + seen.mean() + 4 * seen.mean() ** 0.5)
         yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(seen[high])], ["slot", "seen"])
 
     counts = texts.select("text").mapInArrow(count, "slot long, seen long").groupBy("slot").agg(F.sum("seen").alias("seen")).toPandas()
@@ -85,11 +88,12 @@ def _indexed(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
     return texts.mapInArrow(index, "id long, size long, sum1 long, sum2 long, rare array<long>")
 
 
-def _blocks(shared: DataFrame, percent: int) -> DataFrame:
+def _blocks(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough index shingles with others, each in one block of a group of similar sets."""
     groups = (
-        shared.groupBy("id", "size", "copies")
+        shared.groupBy("id")
         .agg(F.min("first").alias("first"), F.count("*").alias("tokens"))
+        .join(sets, "id")
         .where(f"tokens >= 1 + floor({percent} * size / 100 / {_STEP})")
         .withColumn("group", F.xxhash64("first", F.floor(F.log("size") / F.log(F.lit(100 / percent)))))
     )
@@ -117,6 +121,19 @@ def _meeting_blocks(shared: DataFrame, blocks: DataFrame, percent: int) -> DataF
     )
 
 
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits set at the hashes of all ``ids``, packed in bytes; other ids may hit them by chance."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
+    maps = ids.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    ).toPandas()
+    width = 4096
+    out = np.zeros(_FILTER_BITS // 8 + width, np.uint8)
+    for part, bits in zip(maps["part"], maps["bits"]):
+        out[(part - 1) * width : part * width] = np.frombuffer(bits, np.uint8)
+    return out
+
+
 def _links(percent: int):
     """A function that links the sets of two blocks, or of one block among themselves."""
 
@@ -180,36 +197,38 @@ def similar_documents(
     indexed = stored(_indexed(texts, shingle_words, percent, common), "shingle-index")
 
     same = ["size", "sum1", "sum2"]
-    sets = indexed.where("size > 0").groupBy(*same).agg(F.min(F.struct("id", "rare")).alias("one"), F.count("*").alias("copies"))
-    tokens = sets.where("one.id is not null").select("one.id", "size", "copies", F.explode("one.rare").alias("token"))
+    sets = stored(indexed.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
+    tokens = indexed.select("id", "rare").join(sets.select("id"), "id").select("id", F.explode("rare").alias("token"))
     several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     shared = stored(tokens.join(several.drop("last"), "token"), "shared-shingles")
 
-    blocks = stored(_blocks(shared, percent), "blocks")
+    blocks = stored(_blocks(shared, sets.select("id", "size", "copies"), percent), "blocks")
     pairs = _meeting_blocks(shared, blocks, percent).withColumn("pair", F.xxhash64("a", "b"))
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
         pairs.where("a < b").select("pair", F.col("b").alias("block"), F.lit(1).alias("side"))
     )
-    opened = blocks.join(sides.groupBy("block").agg(F.collect_list(F.struct("pair", "side")).alias("pairs")), "block")
+    opened = stored(blocks.select("id", "copies", "block").join(sides, "block").drop("block"), "opened")
+    wanted = spark.sparkContext.broadcast(_id_filter(opened))
 
     def sets_of(batches):
         for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array(wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1))
             for part in slices(batch, "text"):
                 runs, at = shingles(*words(part.column("text")), shingle_words)
                 own = pa.array([np.unique(runs[at[i] : at[i + 1]]).tobytes() for i in range(part.num_rows)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("copies"), part.column("pairs"), own], ["id", "copies", "pairs", "runs"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), own], ["id", "runs"])
 
-    runs = texts.join(opened.select("id", "copies", "pairs"), "id").mapInArrow(
-        sets_of, "id long, copies long, pairs array<struct<pair: long, side: int>>, runs binary"
-    )
+    bits = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS)).alias("bit")
+    runs = texts.where("id is not null").select("id", "text", bits).mapInArrow(sets_of, "id long, runs binary").join(opened, "id")
     links = stored(
-        runs.select("id", "copies", "runs", F.inline("pairs")).groupBy("pair").applyInPandas(_links(percent), "id long, least long, links long"),
+        runs.groupBy("pair").applyInPandas(_links(percent), "id long, least long, links long"),
         "links",
     )
 
     linked = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = components(links.select("id", "least")).withColumnRenamed("node", "id").join(linked, "id")
-    of_set = sets.select(*same, F.col("one.id").alias("id"), "copies").join(found, "id", "left")
+    of_set = sets.join(found, "id", "left")
     return (
         indexed.drop("rare")
         .join(of_set.withColumnRenamed("id", "least"), same, "left")
