@@ -88,26 +88,26 @@ def _indexed(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
     return texts.mapInArrow(index, "id long, size long, sum1 long, sum2 long, rare array<long>")
 
 
-def _blocks(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough index shingles with others, each in one block of a group of similar sets."""
-    groups = (
-        shared.groupBy("id")
-        .agg(F.min("first").alias("first"), F.count("*").alias("tokens"))
-        .join(sets, "id")
-        .where(f"tokens >= 1 + floor({percent} * size / 100 / {_STEP})")
-        .withColumn("group", F.xxhash64("first", F.floor(F.log("size") / F.log(F.lit(100 / percent)))))
-    )
+def _candidates(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that share enough index shingles with others, with these shingles and the smallest id that has one."""
+    several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    shared = tokens.join(several.drop("last"), "token").groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens"))
+    return shared.join(sets, "id").where(f"size(tokens) >= 1 + floor({percent} * size / 100 / {_STEP})")
+
+
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """Each candidate in one block of a group of similar sets."""
+    groups = candidates.withColumn("group", F.xxhash64("first", F.floor(F.log2("size"))))
     parts = groups.groupBy("group").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("parts")
     )
-    return groups.join(parts, "group").select(
-        "id", "size", "copies", F.xxhash64("group", F.expr("pmod(xxhash64(id), parts)")).alias("block")
-    )
+    block = F.xxhash64("group", F.expr("pmod(xxhash64(id), parts)")).alias("block")
+    return groups.join(parts, "group").select("id", "size", "copies", "tokens", block)
 
 
-def _meeting_blocks(shared: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+def _meeting_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     """The pairs of blocks (a, b) that have enough index shingles in common for their smallest sets."""
-    matrix = shared.select("id", "token").join(blocks, "id").groupBy("token", "block").agg(
+    matrix = blocks.select("block", "size", F.explode("tokens").alias("token")).groupBy("token", "block").agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("sets")
     )
     other = matrix.toDF("token", *[f"other_{c}" for c in matrix.columns[1:]])
@@ -199,11 +199,8 @@ def similar_documents(
     same = ["size", "sum1", "sum2"]
     sets = stored(indexed.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
     tokens = indexed.select("id", "rare").join(sets.select("id"), "id").select("id", F.explode("rare").alias("token"))
-    several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = stored(tokens.join(several.drop("last"), "token"), "shared-shingles")
-
-    blocks = stored(_blocks(shared, sets.select("id", "size", "copies"), percent), "blocks")
-    pairs = _meeting_blocks(shared, blocks, percent).withColumn("pair", F.xxhash64("a", "b"))
+    blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"), percent)), "blocks")
+    pairs = _meeting_blocks(blocks, percent).withColumn("pair", F.xxhash64("a", "b"))
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
         pairs.where("a < b").select("pair", F.col("b").alias("block"), F.lit(1).alias("side"))
     )
