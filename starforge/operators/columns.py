@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from starforge.functions.casting import round_int
 from starforge.functions.text import strip_unicode, trim_spaces
 
 
@@ -44,7 +43,7 @@ def assignment_cast(df: DataFrame, schema: StructType) -> DataFrame:
         c = F.col(field.name)
         src = df.schema[field.name].dataType
         if field.dataType.typeName() in ("integer", "long", "short") and src.typeName() in ("decimal", "double", "float"):
-            expr = round_int(c).cast(field.dataType)
+            expr = F.round(c, 0).cast(field.dataType)
         elif field.dataType.typeName() == "string" and src.typeName() != "string":
             expr = c.cast("string")
         else:

@@ -6,8 +6,8 @@ indexed categories; manufacturer and model, whose number of values grows
 with the data, are encoded as the smoothed mean log price of their training
 rows, so the trees never need one bin per name. Listings whose id ends in 0
 are held out: they take no part in training, in the encodings or in the
-category indexes. Asking prices under 500 are treated as entry errors and
-not used as training labels; every cleaned listing still gets a prediction.
+category indexes. All other listings with a price train, absurd prices
+included; the absolute error as loss keeps these from pulling the model.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 CATEGORICAL = ["category", "leather_interior", "fuel_type", "gear_box_type", "color"]
 ENCODED = ["manufacturer", "model"]
 NUMERIC = ["prod_year_num", "engine_volume", "mileage", "cylinders", "airbags"]
-MIN_LABEL_PRICE = 500
 # Pseudo-count pulling a rare name's mean towards the overall mean.
 SMOOTHING = 5.0
 
@@ -37,9 +36,8 @@ def model_frame(clean: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def training_rows(frame: DataFrame) -> DataFrame:
-    return frame.filter(~is_holdout() & (F.col("price") >= MIN_LABEL_PRICE)).withColumn(
-        "label", F.log(F.col("price").cast("double"))
-    )
+    price = F.greatest(F.col("price"), F.lit(1)).cast("double")
+    return frame.filter(~is_holdout() & F.col("price").isNotNull()).withColumn("label", F.log(price))
 
 
 def target_encodings(training: DataFrame) -> tuple[dict[str, DataFrame], float]:
@@ -66,7 +64,7 @@ def build_pipeline(max_bins: int, max_iter: int = 40, max_depth: int = 6) -> Pip
     inputs = [f"{c}_ix" for c in CATEGORICAL] + [f"{c}_enc" for c in ENCODED] + NUMERIC
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                       maxBins=max_bins, seed=7, stepSize=0.1)
+                       maxBins=max_bins, seed=7, stepSize=0.1, lossType="absolute")
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 

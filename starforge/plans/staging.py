@@ -46,19 +46,22 @@ class Staged:
     rejects: DataFrame
 
 
-def _type_rejects(bad: DataFrame, feed: str, id_col: str | None) -> DataFrame:
+def _type_rejects(bad: DataFrame, schema, feed: str, id_col: str | None) -> DataFrame:
+    """Rows with values that do not fit the staging types, with the columns and values that do not."""
+    fields = [f for f in schema.fields if f.name in bad.columns]
+    misfits = [(f.name, ~fits_types(schema, MAX_TEXT_LENGTH, [f.name])) for f in fields]
     record = F.col(id_col).cast("string") if id_col else F.lit(None).cast("string")
     return bad.select(
         F.lit(feed).alias("feed"),
         record.alias("record_id"),
-        F.array(F.lit("row")).alias("failed_columns"),
-        F.array(F.lit("value exceeds staging type")).alias("raw_values"),
+        F.array_compact(F.array(*[F.when(bad_one, F.lit(c)) for c, bad_one in misfits])).alias("failed_columns"),
+        F.array_compact(F.array(*[F.when(bad_one, F.col(c).cast("string")) for c, bad_one in misfits])).alias("raw_values"),
     )
 
 
 def _split_by_type(df: DataFrame, schema, feed: str, id_col: str | None) -> Staged:
     ok = fits_types(schema, MAX_TEXT_LENGTH, [c for c in df.columns])
-    return Staged(df.filter(ok), _type_rejects(df.filter(~ok), feed, id_col))
+    return Staged(df.filter(ok), _type_rejects(df.filter(~ok), schema, feed, id_col))
 
 
 def _carried_id(clean: DataFrame) -> str | None:
@@ -132,7 +135,7 @@ def stage_features(clean: DataFrame) -> Staged:
         F.col("airbags").cast("int").alias("airbags"),
     )
     fits = fits_types(STAGING_CAR, MAX_TEXT_LENGTH) & ~(F.col("_ev_raw").isNotNull() & F.col("engine_volume").isNull())
-    rejects = _type_rejects(typed.filter(~fits), "car_listings", "car_priceid")
+    rejects = _type_rejects(typed.filter(~fits).withColumn("engine_volume", F.col("_ev_raw")), STAGING_CAR, "car_listings", "car_priceid")
     return Staged(typed.filter(fits).select(*STAGING_CAR.fieldNames()), rejects)
 
 

@@ -156,3 +156,39 @@ def fact_car(
         F.col("lowest_price").cast("int").alias("lowest_price"),
     )
     return fact.select(*FACT_CAR.fieldNames())
+
+
+VEHICLE = ["manufacturer", "model", "prod_year"]
+
+
+def fact_car_current(
+    dim_car_rows: DataFrame, features: DataFrame, new_prices: DataFrame, old_prices: DataFrame, date_dim_rows: DataFrame
+) -> DataFrame:
+    """The fact of current vehicle versions: one row per vehicle, gear box and date of its own new prices.
+
+    Each input is aggregated to its vehicle first, so the fact never has more
+    rows than there are (vehicle, gear box, price date) combinations in the
+    feeds. Vehicles without used prices are left out.
+    """
+    own = lambda df: df.withColumn("manufacturer", F.lower("manufacturer"))
+    kinds = features.select("featureid", "prod_year", "gear_box_type", "yearid", "gearboxid")
+    versions = (
+        own(dim_car_rows.filter("current_flag"))
+        .join(kinds, "featureid")
+        .groupBy(*VEHICLE, "gear_box_type")
+        .agg(
+            F.min("yearid").alias("dim_prodyearid"),
+            F.min("gearboxid").alias("dim_gear_boxid"),
+            F.max("airbags").cast("int").alias("max_airbags"),
+            round_int(F.avg("engine_volume")).alias("avg_enginevolume"),
+            F.count_if(F.col("interior") == "Yes").alias("leather_interior_count"),
+            F.mode("color", True).alias("popular_color"),
+            F.mode("fuel_type", True).alias("popular_fuel_type"),
+        )
+    )
+    changes = own(new_prices.filter("date_range is not null")).groupBy(*VEHICLE, F.col("date_range").alias("price_date")).agg(
+        F.max("price_change").alias("high_pricechange"), F.min("price_change").alias("low_pricechange")
+    )
+    used = own(old_prices).groupBy(*VEHICLE).agg(F.max("max_price").alias("highest_price"), F.min("min_price").alias("lowest_price"))
+    dates = date_dim_rows.select("date_id", F.col("date").cast("date").alias("price_date"))
+    return versions.join(used, VEHICLE).join(changes, VEHICLE).join(dates, "price_date")

@@ -296,8 +296,11 @@ class WarehouseRun:
         )
         paths = self.spark.createDataFrame([(t, self.path(t)) for t in tables], "table_name string, path string")
         rows = counts.join(paths, "table_name")
-        TableStore(self.spark, self.root).write(manifest, rows.coalesce(1), tag=self.key)
-        return TableStore(self.spark, self.root).read(manifest).select("table_name", F.col("rows").cast("bigint"))
+        store = TableStore(self.spark, self.root)
+        version = store.latest(manifest)
+        if version is None or version.tag != self.key:
+            version = store.write(manifest, rows.coalesce(1), tag=self.key, again=True)
+        return store.read(manifest, version).select("table_name", F.col("rows").cast("bigint"))
 
 
 def published_table(spark: SparkSession, root: str, name: str, manifest: str = "_manifest") -> DataFrame:

@@ -8,6 +8,8 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
@@ -29,7 +31,7 @@ from starforge.operators.keys import assign_keys
 from starforge.operators.predicates import filter_not_equal, rows_with_nulls
 from starforge.operators.quality import type_violations, union_all
 from starforge.operators.relational import head_rows
-from starforge.plans import cleaning, normalize, staging
+from starforge.plans import cleaning, normalize, staging, star
 from starforge.plans.warehouse import (
     NORMALIZED_TABLES,
     PRIMARY_KEYS,
@@ -38,7 +40,7 @@ from starforge.plans.warehouse import (
 )
 from starforge.schemas import CAR_LISTINGS, MAX_TEXT_LENGTH, RAW_FEEDS
 from starforge.session import fresh_work_path, materialize
-from starforge.sources.feeds import csv_read, csv_write, read_feed
+from starforge.sources.feeds import csv_read, csv_write, feed_path, read_feed
 from starforge.sources.tables import TableStore, write_clustered
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"
@@ -208,7 +210,8 @@ def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_feed(spark, root, name) for name in RAW_FEEDS}
+    """Every feed with the columns that its files have, declared or not."""
+    return {name: spark.read.parquet(feed_path(root, name)) for name in RAW_FEEDS}
 
 
 def profile_feed_shape(spark: SparkSession, root: str) -> DataFrame:
@@ -451,6 +454,26 @@ def write_fact_clustered(spark: SparkSession, root: str, out_root: str | None =
     return back.select(*fact.columns)
 
 
+# Columns of the current fact that describe it without the dimension tables.
+CURRENT_FACT = [
+    "manufacturer", "model", "prod_year", "gear_box_type", "price_date", "max_airbags", "avg_enginevolume",
+    "leather_interior_count", "popular_color", "popular_fuel_type", "high_pricechange", "low_pricechange",
+    "highest_price", "lowest_price",
+]
+
+
+def fact_car_current(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The fact of current vehicle versions and their own prices, stored by price year and sorted by date."""
+    out = _out(spark, "fact_car_current", out_root)
+    run = WarehouseRun(spark, root, out)
+    fact = star.fact_car_current(
+        run.dim_car(), run.features_natural(), run.new_car_prices_natural(), run.old_car_prices_natural(), run.date_dim()
+    ).withColumn("price_year", F.year("price_date"))
+    path = f"{out}/fact_car_current-{run.key}-{uuid.uuid4().hex[:8]}"
+    write_clustered(fact, path, ["price_year"], ["price_date", "manufacturer", "model"])
+    return spark.read.schema(fact.schema).parquet(path).select(*CURRENT_FACT)
+
+
 def csv_feed_roundtrip(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The listings written as headed CSV and read back with their declared schema."""
     path = f"{_out(spark, 'csv_feed_roundtrip', out_root)}/car_listings_csv"

@@ -6,8 +6,11 @@ upstream type fails the read instead of silently changing results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from starforge.schemas import RAW_FEEDS
 
@@ -54,14 +57,24 @@ def _csv_options() -> dict[str, str]:
     }
 
 
+def _text_cells(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Change the text cells that match ``pattern``."""
+    return df.select([
+        F.when(F.col(f"`{f.name}`").rlike(pattern), change(F.col(f"`{f.name}`"))).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+
+
 def csv_write(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV text, keeping edge whitespace, quotes and nulls.
 
     Every value is quoted, so commas, quotes and line breaks inside values
-    survive; an empty string is written as ``""`` and a null as ``\\N``.
+    survive; an empty string is written as ``""`` and a null as ``\\N``. Text that
+    reads like a null gets one more backslash, which ``csv_read`` removes.
     """
     (
-        df.write.mode("errorifexists")
+        _text_cells(df, r"^\\+N$", lambda c: F.concat(F.lit("\\"), c)).write.mode("errorifexists")
         .options(**_csv_options())
         .option("quoteAll", "true")
         .option("emptyValue", '""')
@@ -71,7 +84,7 @@ def csv_write(df: DataFrame, path: str) -> None:
 
 def csv_read(spark: SparkSession, path: str, schema: StructType, failfast: bool = True) -> DataFrame:
     """Read headed CSV text with a declared schema; a malformed row fails the read."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**_csv_options())
         .option("emptyValue", "")
@@ -80,12 +93,11 @@ def csv_read(spark: SparkSession, path: str, schema: StructType, failfast: bool
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return _text_cells(rows, r"^\\{2,}N$", lambda c: F.substr(c, F.lit(2)))
 
 
 def csv_scan(spark: SparkSession, path: str, na_values: tuple[str, ...] = ("N/A", "NA", "NaN", "null")) -> DataFrame:
     """Read headed CSV as text columns, turning the listed missing-value tokens into nulls."""
-    from pyspark.sql import functions as F
-
     df = spark.read.options(**_csv_options()).option("multiLine", "true").csv(path)
     return df.select(
         [F.when(~F.col(c).isin(*na_values), F.col(c)).alias(c) for c in df.columns]

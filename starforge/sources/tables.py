@@ -1,7 +1,7 @@
 """A versioned Parquet table store for snapshots that must never be seen half-written.
 
 Parquet folders cannot be updated in place, so every change to a table is
-written as a new version folder ``<root>/<table>/v<NNNNNN>-<tag>``. A version
+written as a new version folder ``<root>/<table>/v<number>-<tag>``. A version
 counts only once Spark's commit protocol has written its ``_SUCCESS`` marker,
 so readers take the highest committed version and never see a partial write.
 Folders of stopped attempts are left alone and simply never read.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_DIR = re.compile(r"^v(\d{6})-(.+)$")
+_VERSION_DIR = re.compile(r"^v(\d{6,})-(.+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -113,10 +113,11 @@ class TableStore:
         df: DataFrame,
         tag: str = "",
         partition_by: list[str] | None = None,
+        again: bool = False,
     ) -> Version:
-        """Commit ``df`` as the next version of ``name``; a committed ``tag`` is not rewritten."""
+        """Commit ``df`` as the next version of ``name``; a committed ``tag`` is only rewritten with ``again``."""
         safe_tag = re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) if tag else "v"
-        if tag:
+        if tag and not again:
             done = self.find(name, safe_tag)
             if done is not None:
                 return done

@@ -163,15 +163,15 @@ def windowed_scrape_counts_stream(spark: SparkSession, root: str, out: str, late
     store = TableStore(spark, out)
     stream = read_feed_stream(spark, root, "new_price_feed", max_files_per_trigger, source_path)
     # Watermarks need a zoned timestamp: read the wall-clock time as UTC, and convert back after.
-    event_time = F.to_utc_timestamp(F.col("scraped_at").cast("timestamp"), F.current_timezone())
+    event_time = F.from_utc_timestamp(F.col("scraped_at").cast("timestamp"), F.current_timezone())
     counts = (
         stream.withColumn("_event_time", event_time)
         .withWatermark("_event_time", lateness)
         .groupBy(F.window("_event_time", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
-            F.from_utc_timestamp(F.col("w.start"), F.current_timezone()).cast("timestamp_ntz").alias("window_start"),
-            F.from_utc_timestamp(F.col("w.end"), F.current_timezone()).cast("timestamp_ntz").alias("window_end"),
+            F.to_utc_timestamp(F.col("w.start"), F.current_timezone()).cast("timestamp_ntz").alias("window_start"),
+            F.to_utc_timestamp(F.col("w.end"), F.current_timezone()).cast("timestamp_ntz").alias("window_end"),
             "rows",
         )
     )
@@ -206,7 +206,8 @@ def _before_batch(store: TableStore, name: str, schema: StructType, tag: str) ->
     A batch replayed after committing some of its outputs must start from
     the same inputs as its first attempt, not from its own partial writes.
     """
-    earlier = [v for v in store.tagged(name) if v.tag < tag]
+    number = lambda t: int(t.rsplit("-", 1)[1])
+    earlier = [v for v in store.tagged(name) if number(v.tag) < number(tag)]
     return store.read(name, earlier[-1]) if earlier else store.spark.createDataFrame([], schema)
 
 
