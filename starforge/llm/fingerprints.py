@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
 from starforge.llm.shards import range_number
 
@@ -59,20 +60,20 @@ def edited_sum(total: np.ndarray, text: str, edited: str) -> np.ndarray:
     return total - paragraphs_sum(text[start:]) + paragraphs_sum(edited[start:])
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text; null counts as empty."""
     return pa.array([paragraphs_sum(x.as_py() or "").tobytes() for x in texts], pa.binary())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def updated(fingerprints: pa.Array, texts: pa.Array, edited: pa.Array) -> pa.Array:
     """The fingerprint of each edited text, from that of the text before."""
     rows = zip(fingerprints, texts, edited)
     return pa.array([edited_sum(np.frombuffer(f.as_py(), np.int16), t.as_py() or "", e.as_py() or "").tobytes() for f, t, e in rows], pa.binary())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def alike(first: pa.Array, second: pa.Array) -> pa.Array:
     """The likeness of two fingerprints."""
     return pa.array([likeness(np.frombuffer(a.as_py(), np.int16), np.frombuffer(b.as_py(), np.int16)) for a, b in zip(first, second)], pa.float64())
