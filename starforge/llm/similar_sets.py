@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import components
+from starforge.llm.needed import likely_needed
 from starforge.llm.store import stored
 from starforge.llm.tokens import mix, shingles, slices, words
 
@@ -32,8 +33,6 @@ BLOCK_SHINGLES = 2 << 20
 # and two sets within the threshold share one more index shingle.
 _STEP = 16
 
-# Bits of the filter that says which ids may be needed; its size is fixed.
-_FILTER_BITS = 1 << 26
 
 
 def _slot(runs: np.ndarray) -> np.ndarray:
@@ -121,19 +120,6 @@ def _meeting_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """Bits set at the hashes of all ``ids``, packed in bytes; other ids may hit them by chance."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
-    maps = ids.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    ).toPandas()
-    width = 4096
-    out = np.zeros(_FILTER_BITS // 8 + width, np.uint8)
-    for part, bits in zip(maps["part"], maps["bits"]):
-        out[(part - 1) * width : part * width] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def _links(percent: int):
     """A function that links the sets of two blocks, or of one block among themselves."""
 
@@ -205,19 +191,15 @@ def similar_documents(
         pairs.where("a < b").select("pair", F.col("b").alias("block"), F.lit(1).alias("side"))
     )
     opened = stored(blocks.select("id", "copies", "block").join(sides, "block").drop("block"), "opened")
-    wanted = spark.sparkContext.broadcast(_id_filter(opened))
 
     def sets_of(batches):
         for batch in batches:
-            bit = batch.column("bit").to_numpy()
-            batch = batch.filter(pa.array(wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1))
             for part in slices(batch, "text"):
                 runs, at = shingles(*words(part.column("text")), shingle_words)
                 own = pa.array([np.unique(runs[at[i] : at[i + 1]]).tobytes() for i in range(part.num_rows)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), own], ["id", "runs"])
 
-    bits = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS)).alias("bit")
-    runs = texts.where("id is not null").select("id", "text", bits).mapInArrow(sets_of, "id long, runs binary").join(opened, "id")
+    runs = likely_needed(texts, opened).mapInArrow(sets_of, "id long, runs binary").join(opened, "id")
     links = stored(
         runs.groupBy("pair").applyInPandas(_links(percent), "id long, least long, links long"),
         "links",
