@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bits of the filter. Its size is fixed, so it can be broadcast whatever the number of ids.
@@ -13,8 +13,8 @@ FILTER_BITS = 1 << 26
 _MAP_BYTES = 4096
 
 
-def likely_needed(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``id`` is among ``ids``, and a few others by chance; a join on ``id`` must follow."""
+def likely_among(ids: DataFrame, key: str) -> Column:
+    """Whether ``key`` is among the column ``id`` of ``ids``: true for all that are, and for a few others by chance."""
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     maps = ids.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
@@ -22,11 +22,23 @@ def likely_needed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, own in zip(maps["part"], maps["bits"]):
         bits[(part - 1) * _MAP_BYTES : part * _MAP_BYTES] = np.frombuffer(own, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
 
     @F.arrow_udf("boolean")
     def likely(places: pa.Array) -> pa.Array:
         at = places.to_numpy(zero_copy_only=False)
         return pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
 
-    return rows.where("id is not null").where(likely(bit))
+    return likely(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+
+
+def likely_needed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` with an ``id`` that is likely among ``ids``; a join on ``id`` must follow."""
+    return rows.where("id is not null").where(likely_among(ids, "id"))
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not among ``ids``; only rows that might be are shuffled. Null keys stay."""
+    likely = likely_among(ids, key)
+    gone = ids.select(F.col("id").alias(key))
+    return rows.where(~likely).union(rows.where(likely).join(gone, key, "left_anti").select(*rows.columns))

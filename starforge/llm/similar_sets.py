@@ -31,7 +31,7 @@ BLOCK_SHINGLES = 2 << 20
 
 # For every so many shingles of a set, its index holds one more than it must,
 # and two sets within the threshold share one more index shingle.
-_STEP = 16
+_STEP = 24
 
 
 
@@ -180,11 +180,13 @@ def similar_documents(
     spark = documents.sparkSession
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
     common = spark.sparkContext.broadcast(_common_slots(texts, shingle_words))
-    indexed = stored(_indexed(texts, shingle_words, percent, common), "shingle-index")
+    every = stored(_indexed(texts, shingle_words, percent, common).drop("rare"), "set-sizes")
 
     same = ["size", "sum1", "sum2"]
-    sets = stored(indexed.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
-    tokens = indexed.select("id", "rare").join(sets.select("id"), "id").select("id", F.explode("rare").alias("token"))
+    sets = stored(every.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
+    # Hashing the texts again takes less than storing and shuffling the index of every set.
+    indexed = _indexed(likely_needed(texts, sets), shingle_words, percent, common)
+    tokens = indexed.select("id", F.explode("rare").alias("token"))
     blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"), percent)), "blocks")
     pairs = _meeting_blocks(blocks, percent).withColumn("pair", F.xxhash64("a", "b"))
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
@@ -209,8 +211,7 @@ def similar_documents(
     found = components(links.select("id", "least")).withColumnRenamed("node", "id").join(linked, "id")
     of_set = sets.join(found, "id", "left")
     return (
-        indexed.drop("rare")
-        .join(of_set.withColumnRenamed("id", "least"), same, "left")
+        every.join(of_set.withColumnRenamed("id", "least"), same, "left")
         .select(
             F.col("id").alias(id_column),
             F.col("size").alias("n_shingles"),
