@@ -27,7 +27,7 @@ from starforge.llm.tokens import mix, shingles, slices, words
 _SLOTS = 1 << 20
 # A block holds about this many sets, and about this many shingles, at most.
 BLOCK_SETS = 1024
-BLOCK_SHINGLES = 2 << 20
+BLOCK_SHINGLES = 1 << 19
 
 # For every so many shingles of a set, its index holds one more than it must,
 # and two sets within the threshold share one more index shingle.
@@ -56,8 +56,8 @@ def _common_slots(texts: DataFrame, n: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(seen[high])], ["slot", "seen"])
 
     counts = texts.select("text").mapInArrow(count, "slot long, seen long").groupBy("slot").agg(F.sum("seen").alias("seen")).toPandas()
-    order = np.zeros(_SLOTS, np.int64)
-    order[counts["slot"].to_numpy(np.int64)] = counts["seen"].to_numpy(np.int64)
+    order = np.zeros(_SLOTS, np.int32)
+    order[counts["slot"].to_numpy(np.int64)] = np.minimum(counts["seen"].to_numpy(np.int64), 2**31 - 1)
     return order
 
 
