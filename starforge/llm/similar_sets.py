@@ -8,6 +8,7 @@ cut into blocks of bounded size, and the matrix says which shingle occurs in
 which block. Only blocks that share enough index shingles are held against each
 other: a block's shingle union bounds what a set can have in common with any
 member, and members are opened only for sets whose bound reaches the threshold.
+Blocks travel as their common core and each member's difference from it.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ BLOCK_SHINGLES = 1 << 19
 _STEP = 24
 
 
-
 def _slot(runs: np.ndarray) -> np.ndarray:
     return (runs >> np.uint64(44)).astype(np.int64)
 
@@ -120,17 +120,37 @@ def _meeting_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _differences(rows: pd.DataFrame) -> pd.DataFrame:
+    """A block's sets as differences from its core, the shingles that most of its sets hold.
+
+    Near copies differ in few shingles, so a block that meets many others is
+    small to send. The core comes as a row with no copies.
+    """
+    rows = rows.drop_duplicates("id")
+    sets = [np.frombuffer(x, np.uint64) for x in rows["runs"]]
+    union, counts = np.unique(np.concatenate(sets), return_counts=True)
+    core = union[2 * counts > len(sets)]
+    own = [np.setxor1d(core, x, assume_unique=True).tobytes() for x in sets]
+    return pd.DataFrame(
+        {
+            "block": rows["block"].iloc[0],
+            "id": np.append(rows["id"].to_numpy(), 0),
+            "copies": np.append(rows["copies"].to_numpy(), 0),
+            "runs": [*own, core.tobytes()],
+        }
+    )
+
+
 def _links(percent: int):
     """A function that links the sets of two blocks, or of one block among themselves."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        side, ids = rows["side"].to_numpy(), rows["id"].to_numpy()
-        order = np.lexsort((ids, side))
-        order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(side[order]) != 0))]
-        runs = rows["runs"].to_numpy()
-        sets = [np.frombuffer(runs[i], np.uint64) for i in order]
-        ids, copies, size = ids[order], rows["copies"].to_numpy()[order], np.array([len(x) for x in sets])
-        split = int((side[order] == 0).sum())
+        core = {side: np.frombuffer(x, np.uint64) for side, x in rows.loc[rows["copies"] == 0, ["side", "runs"]].to_numpy()}
+        rows = rows[rows["copies"] > 0].sort_values(["side", "id"])
+        side, ids, copies = (rows[c].to_numpy() for c in ["side", "id", "copies"])
+        sets = [np.setxor1d(core[s], np.frombuffer(x, np.uint64), assume_unique=True) for s, x in zip(side, rows["runs"])]
+        size = np.array([len(x) for x in sets])
+        split = int((side == 0).sum())
         within = split == len(sets)
         start = 0 if within else split
         tokens, owner = np.concatenate(sets[start:]), np.repeat(np.arange(start, len(sets)), size[start:])
@@ -188,11 +208,11 @@ def similar_documents(
     indexed = _indexed(likely_needed(texts, sets), shingle_words, percent, common)
     tokens = indexed.select("id", F.explode("rare").alias("token"))
     blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"), percent)), "blocks")
-    pairs = _meeting_blocks(blocks, percent).withColumn("pair", F.xxhash64("a", "b"))
+    pairs = stored(_meeting_blocks(blocks, percent).withColumn("pair", F.xxhash64("a", "b")), "pairs")
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
         pairs.where("a < b").select("pair", F.col("b").alias("block"), F.lit(1).alias("side"))
     )
-    opened = stored(blocks.select("id", "copies", "block").join(sides, "block").drop("block"), "opened")
+    opened = blocks.select("id", "copies", "block").join(sides.select("block").distinct(), "block", "left_semi")
 
     def sets_of(batches):
         for batch in batches:
@@ -202,8 +222,9 @@ def similar_documents(
                 yield pa.RecordBatch.from_arrays([part.column("id"), own], ["id", "runs"])
 
     runs = likely_needed(texts, opened).mapInArrow(sets_of, "id long, runs binary").join(opened, "id")
+    packed = stored(runs.groupBy("block").applyInPandas(_differences, "block long, id long, copies long, runs binary"), "blocks-packed")
     links = stored(
-        runs.groupBy("pair").applyInPandas(_links(percent), "id long, least long, links long"),
+        packed.join(sides, "block").groupBy("pair").applyInPandas(_links(percent), "id long, least long, links long"),
         "links",
     )
 
