@@ -13,6 +13,8 @@ Blocks travel as their common core and each member's difference from it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -88,9 +90,20 @@ def _indexed(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
 
 
 def _candidates(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough index shingles with others, with these shingles and the smallest id that has one."""
-    several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = tokens.join(several.drop("last"), "token").groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens"))
+    """The sets that share enough index shingles with others, with these shingles and the smallest id that has one.
+
+    Linked sets have sizes of the same or the next class, so a shingle counts
+    only where another set of such a size has it. Each shingle keeps its size
+    classes as bits; with more sets than bits, some class holds several.
+    """
+    width = math.log(100 / percent) + 0.001
+    tokens = tokens.selectExpr("id", "token", f"cast(floor(ln(size) / {width}) as int) kind")
+    several = tokens.groupBy("token").agg(
+        F.min("id").alias("first"), F.count("*").alias("holders"), F.expr("bit_or(shiftleft(1L, kind))").alias("kinds")
+    )
+    alike = "holders > bit_count(kinds) or (kinds & (shiftleft(1L, kind - 1) | shiftleft(1L, kind + 1))) != 0"
+    shared = tokens.join(several.where("holders > 1"), "token").where(alike)
+    shared = shared.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens"))
     return shared.join(sets, "id").where(f"size(tokens) >= 1 + floor({percent} * size / 100 / {_STEP})")
 
 
@@ -206,7 +219,7 @@ def similar_documents(
     sets = stored(every.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
     # Hashing the texts again takes less than storing and shuffling the index of every set.
     indexed = _indexed(likely_needed(texts, sets), shingle_words, percent, common)
-    tokens = indexed.select("id", F.explode("rare").alias("token"))
+    tokens = indexed.where("size > 0").select("id", "size", F.explode("rare").alias("token"))
     blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"), percent)), "blocks")
     pairs = stored(_meeting_blocks(blocks, percent).withColumn("pair", F.xxhash64("a", "b")), "pairs")
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
