@@ -80,30 +80,22 @@ def type_violations(df: DataFrame, schema: StructType, key: str, max_text: int)
 
     Returns (key, column_name, problem, value_length); length counts code points.
     """
-    parts = []
+    found = []
     for field in schema.fields:
         if field.name not in df.columns or field.name == key:
             continue
         c = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            bad = F.length(c) > max_text
-            parts.append(
-                df.filter(bad).select(
-                    F.col(key), F.lit(field.name).alias("column_name"), F.lit("too_long").alias("problem"),
-                    F.length(c).cast("int").alias("value_length"),
-                )
-            )
+            bad, problem, length = F.length(c) > max_text, "too_long", F.length(c).cast("int")
         elif isinstance(field.dataType, DecimalType):
             limit = 10 ** (field.dataType.precision - field.dataType.scale)
-            rounded = F.round(c.cast("double"), field.dataType.scale)
-            bad = c.isNotNull() & (F.abs(rounded) >= F.lit(limit))
-            parts.append(
-                df.filter(bad).select(
-                    F.col(key), F.lit(field.name).alias("column_name"), F.lit("overflow").alias("problem"),
-                    F.lit(None).cast("int").alias("value_length"),
-                )
-            )
-    return union_all(parts)
+            bad = F.abs(F.round(c.cast("double"), field.dataType.scale)) >= F.lit(limit)
+            problem, length = "overflow", F.lit(None).cast("int")
+        else:
+            continue
+        row = F.struct(F.lit(field.name).alias("column_name"), F.lit(problem).alias("problem"), length.alias("value_length"))
+        found.append(F.when(bad, row))
+    return df.select(key, F.inline(F.array_compact(F.array(*found))))
 
 
 def fits_types(schema: StructType, max_text: int, cols: Sequence[str] | None = None):
