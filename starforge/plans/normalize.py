@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_year_month, round_int
-from starforge.operators.keys import assign_keys, dense_lookup
+from starforge.operators.keys import assign_keys
 from starforge.operators.relational import Lookup, resolve_keys
 
 
@@ -37,34 +37,6 @@ class StagedFeeds:
 VEHICLE = ["manufacturer", "model", "prod_year"]
 
 
-def _union_column(parts: list[DataFrame], name: str) -> DataFrame:
-    return reduce(lambda a, b: a.union(b), [p.select(F.col(p.columns[0]).alias(name)) for p in parts])
-
-
-def year_lookup(s: StagedFeeds) -> DataFrame:
-    """Conformed production years of all three feeds, as text: (yearid, prod_year)."""
-    years = _union_column(
-        [s.car.select(F.col("prodyear").cast("string")), s.new.select("prod_year"), s.used.select("prodyear")],
-        "prod_year",
-    )
-    return dense_lookup(years, "prod_year", "yearid")
-
-
-def manufacturer_lookup(s: StagedFeeds) -> DataFrame:
-    """Conformed, lower-cased manufacturers of all three feeds: (carid, manufacturer)."""
-    makers = _union_column(
-        [s.car.select(F.lower("manufacturer")), s.new.select(F.lower("manufacturer")), s.used.select(F.lower("manufacturer"))],
-        "manufacturer",
-    )
-    return dense_lookup(makers, "manufacturer", "carid")
-
-
-def model_lookup(s: StagedFeeds) -> DataFrame:
-    """Conformed model names of all three feeds, case kept: (modelid, model_name)."""
-    models = _union_column([s.car.select("model"), s.new.select("model"), s.used.select("model")], "model_name")
-    return dense_lookup(models, "model_name", "modelid")
-
-
 # Single-feed attribute lookups: table name -> (key column, value column, staging column).
 ATTRIBUTE_LOOKUPS = {
     "fuel": ("fuelid", "fuel_type", "fuel_type"),
@@ -75,41 +47,35 @@ ATTRIBUTE_LOOKUPS = {
 }
 
 
-def attribute_lookups(s: StagedFeeds) -> dict[str, DataFrame]:
-    """The five lookups built from the staged features only."""
-    out = {}
-    for name, (key, value, source) in ATTRIBUTE_LOOKUPS.items():
-        out[name] = dense_lookup(s.car.select(F.col(source).alias(value)), value, key)
-    return out
-
+def _keyed_lookups(values: list[DataFrame]) -> DataFrame:
+    """Several lookups from one pass and one key assignment: (lookup, value, id).
 
-def all_lookups(s: StagedFeeds) -> DataFrame:
-    """All eight lookups from one pass over the staged feeds and one key assignment.
-
-    Returns (lookup, value, id); ids are dense ranks of the value within each
-    lookup (null last), the same as building each lookup on its own.
+    Ids are dense ranks of the value within its lookup, null last.
     """
-    tagged = [
-        s.car.select(F.lit("year").alias("lookup"), F.col("prodyear").cast("string").alias("value")),
-        s.new.select(F.lit("year").alias("lookup"), F.col("prod_year").alias("value")),
-        s.used.select(F.lit("year").alias("lookup"), F.col("prodyear").alias("value")),
-        s.car.select(F.lit("car").alias("lookup"), F.lower("manufacturer").alias("value")),
-        s.new.select(F.lit("car").alias("lookup"), F.lower("manufacturer").alias("value")),
-        s.used.select(F.lit("car").alias("lookup"), F.lower("manufacturer").alias("value")),
-        s.car.select(F.lit("model").alias("lookup"), F.col("model").alias("value")),
-        s.new.select(F.lit("model").alias("lookup"), F.col("model").alias("value")),
-        s.used.select(F.lit("model").alias("lookup"), F.col("model").alias("value")),
-    ] + [
-        s.car.select(F.lit(name).alias("lookup"), F.col(source).alias("value"))
-        for name, (_, _, source) in ATTRIBUTE_LOOKUPS.items()
-    ]
-    values = reduce(lambda a, b: a.union(b), tagged).distinct()
-    keyed = assign_keys(values, ["lookup", "value"], "_rank")
+    distinct = reduce(lambda a, b: a.union(b), values).distinct()
+    keyed = assign_keys(distinct, ["lookup", "value"], "_rank")
     # One row per lookup: the rank just before its first value.
     starts = keyed.groupBy("lookup").agg((F.min("_rank") - 1).alias("_base"))
     return keyed.join(F.broadcast(starts), "lookup").select("lookup", "value", (F.col("_rank") - F.col("_base")).alias("id"))
 
 
+def _tagged(rows: DataFrame, lookup: str, value) -> DataFrame:
+    return rows.select(F.lit(lookup).alias("lookup"), value.cast("string").alias("value"))
+
+
+def attribute_lookups(car: DataFrame) -> DataFrame:
+    """The five lookups that need the staged features only."""
+    return _keyed_lookups([_tagged(car, name, F.col(source)) for name, (_, _, source) in ATTRIBUTE_LOOKUPS.items()])
+
+
+def conformed_lookups(s: StagedFeeds) -> DataFrame:
+    """Production years, lower-cased manufacturers and model names (case kept) of all three feeds."""
+    years = [_tagged(s.car, "year", F.col("prodyear")), _tagged(s.new, "year", F.col("prod_year")), _tagged(s.used, "year", F.col("prodyear"))]
+    feeds = [s.car, s.new, s.used]
+    makers = [_tagged(feed, "car", F.lower("manufacturer")) for feed in feeds]
+    return _keyed_lookups(years + makers + [_tagged(feed, "model", F.col("model")) for feed in feeds])
+
+
 # Column names of each lookup table: name -> (key column, value column).
 LOOKUP_COLUMNS = {
     "year": ("yearid", "prod_year"),
@@ -120,7 +86,7 @@ LOOKUP_COLUMNS = {
 
 
 def lookup_table(lookups: DataFrame, name: str) -> DataFrame:
-    """One lookup, with its own key and value column names, from ``all_lookups``."""
+    """One lookup, with its own key and value column names, from a table of several."""
     key, value = LOOKUP_COLUMNS[name]
     return lookups.filter(F.col("lookup") == name).select(F.col("id").alias(key), F.col("value").alias(value))
 
@@ -132,13 +98,6 @@ class Lookups:
     model: DataFrame
     attributes: dict[str, DataFrame]
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {"year": self.year, "car": self.car, "model": self.model, **self.attributes}
-
-
-def build_lookups(s: StagedFeeds) -> Lookups:
-    return Lookups(year_lookup(s), manufacturer_lookup(s), model_lookup(s), attribute_lookups(s))
-
 
 def _vehicle_lookups(lk: Lookups) -> list[Lookup]:
     return [
@@ -262,10 +221,10 @@ FEATURES_STORED = [
 ]
 
 
-def attribute_lookup_rows(lk: Lookups) -> DataFrame:
+def attribute_lookup_rows(attributes: dict[str, DataFrame]) -> DataFrame:
     """The five attribute lookups stacked as (lookup, id, value)."""
     parts = []
     for name, (key, value, _) in ATTRIBUTE_LOOKUPS.items():
-        t = lk.attributes[name]
+        t = attributes[name]
         parts.append(t.select(F.lit(name).alias("lookup"), F.col(key).alias("id"), F.col(value).alias("value")))
     return reduce(lambda x, y: x.unionByName(y), parts)

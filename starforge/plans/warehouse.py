@@ -185,18 +185,19 @@ class WarehouseRun:
 
     # ---------------------------------------------------------- normalize
 
-    def all_lookups(self) -> DataFrame:
-        """The eight lookups built in one pass: (lookup, value, id)."""
-        return self.table("lookups", lambda: normalize.all_lookups(self.staged()))
-
     def lookup(self, name: str) -> DataFrame:
-        return self.table(name, lambda: normalize.lookup_table(self.all_lookups(), name))
+        """One lookup; those of attributes read the listings only."""
+        if name in normalize.ATTRIBUTE_LOOKUPS:
+            together = self.table("attribute_lookups", lambda: normalize.attribute_lookups(self.staging_car()))
+        else:
+            together = self.table("conformed_lookups", lambda: normalize.conformed_lookups(self.staged()))
+        return self.table(name, lambda: normalize.lookup_table(together, name))
+
+    def attributes(self) -> dict[str, DataFrame]:
+        return {name: self.lookup(name) for name in normalize.ATTRIBUTE_LOOKUPS}
 
     def lookups(self) -> normalize.Lookups:
-        return normalize.Lookups(
-            self.lookup("year"), self.lookup("car"), self.lookup("model"),
-            {a: self.lookup(a) for a in normalize.ATTRIBUTE_LOOKUPS},
-        )
+        return normalize.Lookups(self.lookup("year"), self.lookup("car"), self.lookup("model"), self.attributes())
 
     def car_price_natural(self) -> DataFrame:
         return self.table("car_price_natural", lambda: normalize.car_price(self.staged(), self.lookups()))

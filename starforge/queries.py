@@ -346,7 +346,7 @@ def build_model_lookup(spark: SparkSession, root: str, out_root: str | None = No
 def build_attribute_lookups(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The fuel, color, interior, category and gear box lookups, stored, stacked as (lookup, id, value)."""
     run = _run(spark, root, "build_attribute_lookups", out_root)
-    return normalize.attribute_lookup_rows(run.lookups())
+    return normalize.attribute_lookup_rows(run.attributes())
 
 
 def build_car_price(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
