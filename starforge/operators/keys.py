@@ -64,13 +64,6 @@ def assign_keys(
     )
 
 
-def dense_lookup(df: DataFrame, value_col: str, key_col: str, out_value_col: str | None = None) -> DataFrame:
-    """Distinct values of one column (null included) keyed by their sorted rank."""
-    out = out_value_col or value_col
-    values = df.select(F.col(value_col).alias(out)).distinct()
-    return assign_keys(values, [out], key_col).select(key_col, out)
-
-
 def max_key(df: DataFrame, key_col: str) -> int:
     """Highest key in use, 0 for an empty table (one number reaches the driver)."""
     row = df.agg(F.max(key_col)).first()
