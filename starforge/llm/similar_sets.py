@@ -1,20 +1,20 @@
 """Exact Jaccard self-join of documents on word shingles, through a token-group matrix.
 
-Documents with equal shingle sets are joined once, as one set. Two sets can
-only reach the threshold if they share some of their rarest shingles, so these
-few index a set, and a set that shares too few of them with others is done.
-The rest form groups of similar size around a common index shingle, groups are
-cut into blocks of bounded size, and the matrix says which shingle occurs in
-which block. Only blocks that share enough index shingles are held against each
-other: a block's shingle union bounds what a set can have in common with any
-member, and members are opened only for sets whose bound reaches the threshold.
+Documents with equal shingle sets are joined once, as one set. A set's shingles
+are dealt into more parts than the differences that a linked set may have, so
+two linked sets have a part in common, shingle for shingle. Hashes of the parts
+are the tokens that index a set. They hold several shingles each: sets that have
+only some wording in common seldom share one, however large the corpus.
+Sets with a common token form groups of similar size, groups are cut into blocks
+of bounded size, and the matrix says which token occurs in which block. Only
+blocks with a common token are held against each other: a block's shingle union
+bounds what a set can have in common with any member, and members are opened
+only for sets whose bound reaches the threshold.
 Blocks travel as their common core and each member's difference from it.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import components
-from starforge.llm.needed import likely_needed
+from starforge.llm.needed import likely_among, likely_needed
 from starforge.llm.store import stored
 from starforge.llm.tokens import mix, shingles, slices, words
 
@@ -32,9 +32,8 @@ _SLOTS = 1 << 20
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 19
 
-# For every so many shingles of a set, its index holds one more than it must,
-# and two sets within the threshold share one more index shingle.
-_STEP = 24
+# Sets are dealt into parts alike where the larger set's size lies between the same two of these.
+_SIZES = np.unique(np.floor(1.5 ** np.arange(100)).astype(np.int64))
 
 
 def _slot(runs: np.ndarray) -> np.ndarray:
@@ -44,8 +43,8 @@ def _slot(runs: np.ndarray) -> np.ndarray:
 def _common_slots(texts: DataFrame, n: int) -> np.ndarray:
     """How often the shingles of each slot occur, for slots that stand out in some partition.
 
-    The counts only order shingles, rare ones first. Any order gives the same
-    links; this one keeps widespread passages out of the index.
+    The counts only order the parts of a set, those with rare shingles first. Any
+    order gives the same links; this one keeps widespread passages out of the index.
     """
 
     def count(batches):
@@ -63,48 +62,70 @@ def _common_slots(texts: DataFrame, n: int) -> np.ndarray:
     return order
 
 
-def _indexed(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
-    """For each text the size and a checksum of its shingle set, and the set's rarest shingles."""
+def _sizes(texts: DataFrame, n: int) -> DataFrame:
+    """For each text the size and two checksums of its shingle set."""
 
-    def index(batches):
-        order = common.value
+    def measure(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 runs, at = shingles(*words(part.column("text")), n)
-                sizes, sums, more, rare = [], [], [], []
-                for i in range(part.num_rows):
-                    own = np.unique(runs[at[i] : at[i + 1]])
-                    sizes.append(len(own))
-                    sums.append(int(own.sum(dtype=np.uint64).view(np.int64)))
-                    more.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
-                    first = np.argsort(order[_slot(own)], kind="stable")[: len(own) - -(-percent * len(own) // 100) + 1 + len(own) // _STEP]
-                    rare.append(own[first].view(np.int64))
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rare)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(more, pa.int64()), lists],
-                    ["id", "size", "sum1", "sum2", "rare"],
-                )
-
-    return texts.mapInArrow(index, "id long, size long, sum1 long, sum2 long, rare array<long>")
-
-
-def _candidates(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough index shingles with others, with these shingles and the smallest id that has one.
-
-    Linked sets have sizes of the same or the next class, so a shingle counts
-    only where another set of such a size has it. Each shingle keeps its size
-    classes as bits; with more sets than bits, some class holds several.
+                own = [np.unique(runs[at[i] : at[i + 1]]) for i in range(part.num_rows)]
+                sums = [[int(f(x).sum(dtype=np.uint64).view(np.int64)) for x in own] for f in (np.asarray, mix)]
+                columns = [part.column("id"), *(pa.array(x, pa.int64()) for x in ([len(x) for x in own], *sums))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "sum1", "sum2"])
+
+    return texts.mapInArrow(measure, "id long, size long, sum1 long, sum2 long")
+
+
+def part_tokens(own: np.ndarray, percent: int, order: np.ndarray) -> np.ndarray:
+    """The tokens of a set of sorted shingles; sets within the threshold that differ have one in common.
+
+    Two such sets differ in at most ``most`` shingles, which touch as many parts.
+    Of the untouched parts, the one that comes first in an order by content is
+    therefore among the first ``most + 1`` of either set. Only where a set has
+    no more parts than that can all its untouched parts be empty; then the same
+    holds for the other set, and both have their single shingles as tokens too.
     """
-    width = math.log(100 / percent) + 0.001
-    tokens = tokens.selectExpr("id", "token", f"cast(floor(ln(size) / {width}) as int) kind")
-    several = tokens.groupBy("token").agg(
-        F.min("id").alias("first"), F.count("*").alias("holders"), F.expr("bit_or(shiftleft(1L, kind))").alias("kinds")
-    )
-    alike = "holders > bit_count(kinds) or (kinds & (shiftleft(1L, kind - 1) | shiftleft(1L, kind + 1))) != 0"
-    shared = tokens.join(several.where("holders > 1"), "token").where(alike)
+    size, spread = len(own), mix(own)
+    rarity = (1 << 20) // (1 + order[_slot(own)].astype(np.int64))
+    largest = 100 * size // percent
+    found = []
+    for kind in range(np.searchsorted(_SIZES, size, "right"), np.searchsorted(_SIZES, largest, "right") + 1):
+        most = (100 - percent) * (size + min(largest, int(_SIZES[kind]) - 1)) // (100 + percent)
+        if not most:
+            continue
+        parts = np.uint64(3 + 4 * (100 - percent) * int(_SIZES[kind]) // (3 * percent))
+        part = (own >> np.uint64(32)) * parts >> np.uint64(32)
+        start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        token = mix(np.add.reduceat(spread, start) + parts)
+        found.append(token[np.lexsort((token, -np.add.reduceat(rarity, start)))[: most + 1]])
+        if len(start) <= most:
+            found.append(mix(spread + parts))
+    return np.concatenate(found) if found else own[:0]
+
+
+def _tokens(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
+    """One row (id, token) for each token of each text."""
+
+    def index(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                runs, at = shingles(*words(part.column("text")), n)
+                own = [np.unique(runs[at[i] : at[i + 1]]) for i in range(part.num_rows)]
+                found = [part_tokens(x, percent, common.value) if len(x) else x for x in own]
+                ids = np.repeat(part.column("id").to_numpy(), [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found).view(np.int64))], ["id", "token"])
+
+    return texts.mapInArrow(index, "id long, token long")
+
+
+def _candidates(tokens: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that share tokens with others, with these tokens and the smallest id that has one."""
+    several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    several = stored(several.select("token", "first"), "shared-tokens")
+    shared = tokens.where(likely_among(several.select(F.col("token").alias("id")), "token")).join(several, "token")
     shared = shared.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens"))
-    return shared.join(sets, "id").where(f"size(tokens) >= 1 + floor({percent} * size / 100 / {_STEP})")
+    return shared.join(sets, "id")
 
 
 def _blocks(candidates: DataFrame) -> DataFrame:
@@ -114,22 +135,15 @@ def _blocks(candidates: DataFrame) -> DataFrame:
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).alias("parts")
     )
     block = F.xxhash64("group", F.expr("pmod(xxhash64(id), parts)")).alias("block")
-    return groups.join(parts, "group").select("id", "size", "copies", "tokens", block)
+    return groups.join(parts, "group").select("id", "copies", "tokens", block)
 
 
-def _meeting_blocks(blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks (a, b) that have enough index shingles in common for their smallest sets."""
-    matrix = blocks.select("block", "size", F.explode("tokens").alias("token")).groupBy("token", "block").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("sets")
-    )
-    other = matrix.toDF("token", *[f"other_{c}" for c in matrix.columns[1:]])
-    fits = f"{percent} * least <= 100 * other_most and {percent} * other_least <= 100 * most"
+def _meeting_blocks(blocks: DataFrame) -> DataFrame:
+    """The pairs of blocks (a, b) that have a token in common; a block meets itself if two of its sets have."""
+    matrix = blocks.select("block", F.explode("tokens").alias("token")).groupBy("token", "block").agg(F.count("*").alias("sets"))
+    other = matrix.select("token", F.col("block").alias("b"))
     return (
-        matrix.join(other, "token")
-        .where(f"(block < other_block or block = other_block and sets > 1) and {fits}")
-        .groupBy(F.col("block").alias("a"), F.col("other_block").alias("b"))
-        .agg(F.count("*").alias("tokens"), F.min(F.least("least", "other_least")).alias("least"))
-        .where(f"tokens >= 1 + floor(least / {_STEP})")
+        matrix.withColumnRenamed("block", "a").join(other, "token").where("a < b or a = b and sets > 1").select("a", "b").distinct()
     )
 
 
@@ -212,16 +226,15 @@ def similar_documents(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    common = spark.sparkContext.broadcast(_common_slots(texts, shingle_words))
-    every = stored(_indexed(texts, shingle_words, percent, common).drop("rare"), "set-sizes")
+    every = stored(_sizes(texts, shingle_words), "set-sizes")
 
     same = ["size", "sum1", "sum2"]
     sets = stored(every.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
-    # Hashing the texts again takes less than storing and shuffling the index of every set.
-    indexed = _indexed(likely_needed(texts, sets), shingle_words, percent, common)
-    tokens = indexed.where("size > 0").select("id", "size", F.explode("rare").alias("token"))
-    blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"), percent)), "blocks")
-    pairs = stored(_meeting_blocks(blocks, percent).withColumn("pair", F.xxhash64("a", "b")), "pairs")
+    # Hashing the texts again takes less than storing and shuffling the tokens of every copy.
+    common = spark.sparkContext.broadcast(_common_slots(texts, shingle_words))
+    tokens = _tokens(likely_needed(texts, sets), shingle_words, percent, common)
+    blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"))), "blocks")
+    pairs = stored(_meeting_blocks(blocks).withColumn("pair", F.xxhash64("a", "b")), "pairs")
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
         pairs.where("a < b").select("pair", F.col("b").alias("block"), F.lit(1).alias("side"))
     )

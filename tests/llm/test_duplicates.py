@@ -7,7 +7,7 @@ import numpy as np
 from starforge.llm.decontaminate import contaminated_documents
 from starforge.llm.fingerprints import edited_sum, likeness, paragraphs_sum
 from starforge.llm.passages import compact_windows, repeated_passages
-from starforge.llm.similar_sets import similar_documents
+from starforge.llm.similar_sets import part_tokens, similar_documents
 
 random.seed(3)
 WORDS = ["".join(random.choice("abcdefghij") for _ in range(5)) for _ in range(4000)]
@@ -58,6 +58,20 @@ def test_similar_documents_match_all_pairs(spark, documents):
     assert similar_documents(table.limit(0)).count() == 0
 
 
+def test_sets_within_the_threshold_share_a_token():
+    some = np.random.default_rng(5)
+    order = np.zeros(1 << 20, np.int32)
+    order[some.integers(0, 1 << 20, 200_000)] = 50
+    for percent in (80, 90):
+        for size in [*range(1, 60), 240, 1000] * 12:
+            union = np.unique(some.integers(0, 1 << 64, size, np.uint64))
+            gone = some.permutation(size)[: size * (100 - percent) // 100]
+            cut = some.integers(0, len(gone) + 1)
+            a, b = np.delete(union, gone[:cut]), np.delete(union, gone[cut:])
+            if len(gone):
+                assert len(np.intersect1d(part_tokens(a, percent, order), part_tokens(b, percent, order)))
+
+
 def test_windows_hold_every_stretch_once():
     hashes = np.random.default_rng(1).integers(0, 40, 300).astype(np.uint64)
     windows = list(zip(*compact_windows(hashes, 7)))
