@@ -120,12 +120,19 @@ def _tokens(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
 
 
 def _candidates(tokens: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that share tokens with others, with these tokens and the smallest id that has one."""
+    """The sets that share tokens with others, with these tokens and the smallest id found within two of them.
+
+    Near copies of one text seldom all share a token with the first of them, but
+    nearly all do with one that does. So they come into one group, not many.
+    """
     several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     several = stored(several.select("token", "first"), "shared-tokens")
     shared = tokens.where(likely_among(several.select(F.col("token").alias("id")), "token")).join(several, "token")
-    shared = shared.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens"))
-    return shared.join(sets, "id")
+    shared = stored(shared.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens")), "sharing-sets")
+    held = shared.select("id", "first", F.explode("tokens").alias("token"))
+    nearest = held.groupBy("token").agg(F.min("first").alias("nearest"))
+    first = held.join(nearest, "token").groupBy("id").agg(F.min("nearest").alias("first"))
+    return shared.drop("first").join(first, "id").join(sets, "id")
 
 
 def _blocks(candidates: DataFrame) -> DataFrame:
