@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a copy of an item of the benchmark in ``folder``."""
-    matches = benchmark_matches(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    matches = benchmark_matches(spark.read.parquet(f"{folder}/benchmark.parquet"))
     return documents.where(F.size(matches) == 0)
 
 

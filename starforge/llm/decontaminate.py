@@ -42,16 +42,11 @@ class Items:
         runs, runs_at = shingles(hashes, at, SEED_WORDS)
         self.ids = ids
         self.words = [hashes[at[i] : at[i + 1]] for i in range(len(ids))]
-        self.runs = [runs[runs_at[i] : runs_at[i + 1]] for i in range(len(ids))]
-        self.keep(self.runs)
-
-    def keep(self, seeds: list[np.ndarray]) -> None:
-        """Use these runs of each item as its seeds."""
-        self.seeds = Known(np.concatenate([*seeds, np.empty(0, np.uint64)]))
+        self.seeds = Known(runs)
         self.places: list[list[tuple[int, int]]] = [[] for _ in self.seeds.hashes]
-        for item, (runs, own) in enumerate(zip(self.runs, seeds)):
-            for place in np.flatnonzero(np.isin(runs, own)):
-                self.places[np.searchsorted(self.seeds.hashes, runs[place])].append((item, int(place)))
+        owner = np.repeat(np.arange(len(ids)), np.diff(runs_at))
+        for seed, item, place in zip(np.searchsorted(self.seeds.hashes, runs), owner, np.arange(len(runs)) - runs_at[owner]):
+            self.places[seed].append((int(item), int(place)))
 
     def found(self, texts: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each slice of texts: its words, where texts begin, and the places and numbers of seeds."""
@@ -72,39 +67,23 @@ class Items:
                 for k in range(ends[i], ends[i + 1]):
                     for item, place in self.places[number[k]]:
                         starts.setdefault(item, []).append(int(where[k]) - place)
-                scores = {item: self._score(item, hashes[at[i] : at[i + 1]], np.unique(x) - at[i]) for item, x in starts.items()}
+                scores = {item: self._score(item, hashes[at[i] : at[i + 1]], np.unique(x) - at[i], least) for item, x in starts.items()}
                 out.append([{"item_id": self.ids[item], "score": score} for item, score in sorted(scores.items()) if score >= least])
         return out
 
-    def _score(self, item: int, text: np.ndarray, starts: np.ndarray) -> float:
-        """The best alignment near any of the places where seeds suggest that the item begins."""
+    def _score(self, item: int, text: np.ndarray, starts: np.ndarray, least: float) -> float:
+        """The best alignment near any of the places where seeds suggest that the item begins, or 0 if none can reach ``least``."""
         size, best = len(self.words[item]), 0.0
         for near in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
             passage = text[max(0, near[0] - size // 2) : near[-1] + size + size // 2 + 1]
-            best = max(best, align(self.words[item], passage))
+            # No alignment scores more than the share of the item's words that the passage has.
+            if np.isin(self.words[item], passage).mean() >= least:
+                best = max(best, align(self.words[item], passage))
             if best == 1:
                 break
         return best
 
 
-def _rarest_seeds(items: Items, texts: DataFrame) -> None:
-    """Keep the rarer half of each item's runs as its seeds, by their number in all ``texts``."""
-
-    def count(batches):
-        seen = np.zeros(len(items.seeds.hashes), np.int64)
-        for batch in batches:
-            for *_, number in items.found(batch):
-                seen += np.bincount(number, minlength=len(seen))
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["number", "seen"])
-
-    counts = texts.mapInArrow(count, "number long, seen long").groupBy("number").agg(F.sum("seen").alias("seen")).toPandas()
-    seen = np.zeros(len(items.seeds.hashes), np.int64)
-    seen[counts["number"].to_numpy(np.int64)] = counts["seen"].to_numpy(np.int64)
-    often = [seen[np.searchsorted(items.seeds.hashes, runs)] for runs in items.runs]
-    items.keep([runs[x <= np.median(x)] if len(x) else runs for runs, x in zip(items.runs, often)])
-
-
 def _blocks_of(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
     """The test items in blocks of bounded size, however many there are."""
     items = benchmark.select("item_id", "text").where("text is not null")
@@ -113,21 +92,19 @@ def _blocks_of(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text", least: float = 0.5) -> Column:
-    """A column with the test items (item_id, score) that a text of ``documents`` holds copies of.
+def benchmark_matches(benchmark: DataFrame, text: str = "text", least: float = 0.5) -> Column:
+    """A column with the test items (item_id, score) that a text holds copies of.
 
-    The runs of four words of every item are counted over all documents; the
-    rarer half of each item's runs then lead to passages, and a passage counts
-    if its best word alignment with the item reaches ``least`` of the item's
-    full score. Case and ASCII punctuation do not matter. Null and empty texts
+    Every run of four words of an item leads to passages, so an edited copy is
+    found by any run that the edits left whole, and a passage counts if its
+    best word alignment with the item reaches ``least`` of the item's full
+    score. Case and ASCII punctuation do not matter. Null and empty texts
     match nothing; an item of fewer than four words must occur as a whole text.
     """
-    texts = documents.select(F.col(f"`{text}`").alias("text"))
     found = [F.array().cast(_MATCHES)]
     for block in _blocks_of(benchmark):
         if len(block):
             items = Items([int(i) for i in block["item_id"].fillna(-1)], list(block["text"]))
-            _rarest_seeds(items, texts)
             found.append(_matching(items, least)(F.col(f"`{text}`")))
     return F.concat(*found)
 
@@ -143,4 +120,4 @@ def _matching(items: Items, least: float):
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row (doc_id, item_id, score) for each document and test item of which it holds a copy."""
-    return documents.select("doc_id", F.inline(benchmark_matches(documents, benchmark)))
+    return documents.select("doc_id", F.inline(benchmark_matches(benchmark)))

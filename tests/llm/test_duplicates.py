@@ -104,6 +104,14 @@ def test_benchmark_copies_are_found_when_edited(spark, documents):
     assert contaminated_documents(table.limit(0), benchmark).count() == 0
 
 
+def test_heavily_edited_benchmark_copies_are_found(spark, documents):
+    items = [prose(40) for _ in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    table = documents([(i, " ".join(prose(30) + edited(w, 6 + i % 5) + prose(30)), "a") for i, w in enumerate(items)])
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(table, benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 def test_fingerprints_ignore_order_and_follow_edits():
     lines = [" ".join(prose(12)) + ". " + " ".join(prose(5)) for _ in range(30)]
     text = "\n".join(lines)
