@@ -6,7 +6,7 @@ import re
 import numpy as np
 from starforge.llm.decontaminate import contaminated_documents
 from starforge.llm.fingerprints import edited_sum, likeness, paragraphs_sum
-from starforge.llm.passages import compact_windows, repeated_passages
+from starforge.llm.passages import common_passages, compact_windows, repeated_passages
 from starforge.llm.similar_sets import part_tokens, similar_documents
 
 random.seed(3)
@@ -93,6 +93,17 @@ def test_repeated_passages_are_found_and_others_left_alone(spark, documents):
     assert repeated_passages(table.limit(0)).count() == 0
 
 
+def test_an_edited_passage_beside_a_common_line_is_found():
+    passage, line = list(range(1, 57)), list(range(100, 108))
+    changed = passage[:26] + [70, 71, 72, 73, 74] + passage[31:]
+    for rest in (line, line + list(range(200, 230)) + line):
+        other = np.array([*rest, *range(300, 340), *changed, *range(400, 420)], np.uint64)
+        assert [x[:2] for x in common_passages(np.array(passage + line, np.uint64), other, 46, 80)] == [(0, 55)]
+    # Runs that the other text also has elsewhere do not break a passage up.
+    other = np.array([*passage[5:15], *range(300, 340), *changed, *range(400, 420), *passage[26:31]], np.uint64)
+    assert [x[:2] for x in common_passages(np.array(passage, np.uint64), other, 46, 80)] == [(0, 55)]
+
+
 def test_benchmark_copies_are_found_when_edited(spark, documents):
     items = [prose(40) for _ in range(5)]
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(8, None), (9, "")], "item_id long, text string")
