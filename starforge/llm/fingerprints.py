@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from starforge.llm.shards import range_number
 
-# Numbers in a vector, each kept modulo 2**16.
+# Numbers in a vector, each kept modulo 2**32, which the sum of no text of up to 2 GB exceeds.
 WIDTH = 128
 
 
@@ -41,7 +41,7 @@ def paragraphs_sum(text: str) -> np.ndarray:
         bits = np.frombuffer(b"".join(blake2b(k, digest_size=WIDTH // 8).digest() for k in keys[start : start + 4096]), np.uint8)
         signs = np.unpackbits(bits).reshape(-1, WIDTH).astype(np.float32) * 2 - 1
         total += (np.array(weights[start : start + 4096], np.float32) @ signs).astype(np.int64)
-    return total.astype(np.int16)
+    return total.astype(np.int32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -70,13 +70,13 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 def updated(fingerprints: pa.Array, texts: pa.Array, edited: pa.Array) -> pa.Array:
     """The fingerprint of each edited text, from that of the text before."""
     rows = zip(fingerprints, texts, edited)
-    return pa.array([edited_sum(np.frombuffer(f.as_py(), np.int16), t.as_py() or "", e.as_py() or "").tobytes() for f, t, e in rows], pa.binary())
+    return pa.array([edited_sum(np.frombuffer(f.as_py(), np.int32), t.as_py() or "", e.as_py() or "").tobytes() for f, t, e in rows], pa.binary())
 
 
 @F.arrow_udf(DoubleType())
 def alike(first: pa.Array, second: pa.Array) -> pa.Array:
     """The likeness of two fingerprints."""
-    return pa.array([likeness(np.frombuffer(a.as_py(), np.int16), np.frombuffer(b.as_py(), np.int16)) for a, b in zip(first, second)], pa.float64())
+    return pa.array([likeness(np.frombuffer(a.as_py(), np.int32), np.frombuffer(b.as_py(), np.int32)) for a, b in zip(first, second)], pa.float64())
 
 
 def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:

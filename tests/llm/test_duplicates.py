@@ -134,3 +134,9 @@ def test_fingerprints_ignore_order_and_follow_edits():
     assert likeness(mark, mark) == 1 and likeness(paragraphs_sum(""), paragraphs_sum("")) == 1
     near, far = paragraphs_sum("\n".join(lines[:20])), paragraphs_sum("\n".join(" ".join(prose(17)) for _ in range(30)))
     assert likeness(mark, near) > 0.6 > 0.4 > likeness(mark, far)
+
+
+def test_likeness_holds_for_a_long_text_that_repeats_a_line():
+    text = "\n".join([("a line that comes again " * 5)[:100]] * 4000)
+    mark, edited_mark = paragraphs_sum(text), paragraphs_sum(text[: len(text) * 2 // 3])
+    assert 0.8 < likeness(mark, edited_mark) < 1
