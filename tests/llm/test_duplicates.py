@@ -93,6 +93,16 @@ def test_repeated_passages_are_found_and_others_left_alone(spark, documents):
     assert repeated_passages(table.limit(0)).count() == 0
 
 
+def test_nearly_all_passages_with_a_changed_word_are_found(spark, documents):
+    rows = []
+    for _ in range(1500):
+        # With its changed word in the middle, a copy of 50 words has a similarity of 0.8.
+        passage = prose(50)
+        rows += [prose(20) + passage + prose(20), prose(20) + passage[:25] + ["changed"] + passage[26:] + prose(20)]
+    found = {r.doc_id for r in repeated_passages(documents([(i, " ".join(w), "a") for i, w in enumerate(rows)])).collect()}
+    assert len(found) >= 0.99 * len(rows)
+
+
 def test_an_edited_passage_beside_a_common_line_is_found():
     passage, line = list(range(1, 57)), list(range(100, 108))
     changed = passage[:26] + [70, 71, 72, 73, 74] + passage[31:]
