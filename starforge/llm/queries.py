@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.conversations import render_conversations
 from starforge.llm.decontaminate import contaminated_documents
 from starforge.llm.fingerprints import alike, fingerprint, updated, with_next
+from starforge.llm.infill import infilled, restored
 from starforge.llm.mixing import mixing_plan, with_copies
+from starforge.llm.negatives import hard_negatives
 from starforge.llm.passages import repeated_passages
 from starforge.llm.shards import shard_by_bytes
 from starforge.llm.similar_sets import similar_documents
 from starforge.llm.store import stored
+from starforge.llm.token_counts import count_tokens
 from starforge.llm.toxicity import train_toxicity
 from starforge.llm.url_filter import judge_urls
 from starforge.llm.warc import read_archives, write_archives
@@ -115,3 +120,29 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by 90 percent of their three-word shingles, with their component."""
     return similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the closest vectors of other labels next to each of its five best positives."""
+    vectors = _table(spark, folder, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    # Every seventh label is moved on by one, so that anchors have neighbours of other labels.
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = vectors.where(finite).select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    return hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether it is more than a context of 512 holds."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(_table(spark, folder, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform all documents for fill-in-the-middle training, store them and restore every text from its output."""
+    outputs = stored(infilled(_table(spark, folder, "documents")), "infilled")
+    return outputs.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
