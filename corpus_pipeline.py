@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from starforge.llm.decontaminate import benchmark_matches
 from starforge.llm.mixing import mixing_plan, repeated, with_copies
-from starforge.llm.needed import without
 from starforge.llm.queries import TOXIC_SCORE, WORD
 from starforge.llm.shards import shard_by_bytes
-from starforge.llm.similar_sets import similar_documents
+from starforge.llm.similar_sets import without_similar
 from starforge.llm.store import stored
 from starforge.llm.toxicity import train_toxicity
 
@@ -27,9 +26,8 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by 80 percent of their five-word shingles."""
-    linked = similar_documents(documents, shingle_words=5, percent=80)
-    return without(documents, stored(linked.where("doc_id != component_id").selectExpr("doc_id id"), "dropped"), "doc_id")
+    """Keep one document of each group linked by 80 percent of their five-word shingles, and one of repeated rows."""
+    return without_similar(documents, shingle_words=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

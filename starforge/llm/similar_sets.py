@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import components
-from starforge.llm.needed import likely_among, likely_needed
+from starforge.llm.needed import FILTER_BITS, Members, likely_among, place_of
 from starforge.llm.store import stored
 from starforge.llm.tokens import mix, shingles, slices, words
 
@@ -104,30 +104,39 @@ def part_tokens(own: np.ndarray, percent: int, order: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else own[:0]
 
 
-def _tokens(texts: DataFrame, n: int, percent: int, common) -> DataFrame:
-    """One row (id, token) for each token of each text."""
+def _tokens(texts: DataFrame, needed: Members, n: int, percent: int, common, shared: Members | None = None) -> DataFrame:
+    """One row (id, token) for each token of each needed text, or only for tokens that are likely ``shared``.
+
+    All tests take place in the function that hashes the texts, so that a task has one Python process.
+    """
 
     def index(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in needed.slices(batch, "text"):
                 runs, at = shingles(*words(part.column("text")), n)
                 own = [np.unique(runs[at[i] : at[i + 1]]) for i in range(part.num_rows)]
                 found = [part_tokens(x, percent, common.value) if len(x) else x for x in own]
-                ids = np.repeat(part.column("id").to_numpy(), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found).view(np.int64))], ["id", "token"])
+                ids, tokens = np.repeat(part.column("id").to_numpy(), [len(x) for x in found]), np.concatenate(found).view(np.int64)
+                if shared:
+                    likely = shared.has(tokens & (FILTER_BITS - 1))
+                    ids, tokens = ids[likely], tokens[likely]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(tokens)], ["id", "token"])
 
     return texts.mapInArrow(index, "id long, token long")
 
 
-def _candidates(tokens: DataFrame, sets: DataFrame) -> DataFrame:
+def _candidates(tokens_of, sets: DataFrame) -> DataFrame:
     """The sets that share tokens with others, with these tokens and the smallest id found within two of them.
 
+    ``tokens_of`` gives all tokens, or those that a set of likely shared ones holds.
+
     Near copies of one text seldom all share a token with the first of them, but
     nearly all do with one that does. So they come into one group, not many.
     """
-    several = tokens.groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    several = tokens_of(None).groupBy("token").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     several = stored(several.select("token", "first"), "shared-tokens")
-    shared = tokens.where(likely_among(several.select(F.col("token").alias("id")), "token")).join(several, "token")
+    likely = Members(several.select(F.expr(f"token & {FILTER_BITS - 1}").alias("place")))
+    shared = tokens_of(likely).join(several, "token")
     shared = stored(shared.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("token").alias("tokens")), "sharing-sets")
     held = shared.select("id", "first", F.explode("tokens").alias("token"))
     nearest = held.groupBy("token").agg(F.min("first").alias("nearest"))
@@ -239,22 +248,25 @@ def similar_documents(
     sets = stored(every.where("size > 0").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
     # Hashing the texts again takes less than storing and shuffling the tokens of every copy.
     common = spark.sparkContext.broadcast(_common_slots(texts, shingle_words))
-    tokens = _tokens(likely_needed(texts, sets), shingle_words, percent, common)
-    blocks = stored(_blocks(_candidates(tokens, sets.select("id", "size", "copies"))), "blocks")
+    placed = texts.where("id is not null").select("id", "text", place_of("id"))
+    needed = Members(sets.select(place_of("id")))
+    tokens_of = lambda shared: _tokens(placed, needed, shingle_words, percent, common, shared)
+    blocks = stored(_blocks(_candidates(tokens_of, sets.select("id", "size", "copies"))), "blocks")
     pairs = stored(_meeting_blocks(blocks).withColumn("pair", F.xxhash64("a", "b")), "pairs")
     sides = pairs.select("pair", F.col("a").alias("block"), F.lit(0).alias("side")).union(
         pairs.where("a < b").select("pair", F.col("b").alias("block"), F.lit(1).alias("side"))
     )
     opened = blocks.select("id", "copies", "block").join(sides.select("block").distinct(), "block", "left_semi")
+    wanted = Members(opened.select(place_of("id")))
 
     def sets_of(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in wanted.slices(batch, "text"):
                 runs, at = shingles(*words(part.column("text")), shingle_words)
                 own = pa.array([np.unique(runs[at[i] : at[i + 1]]).tobytes() for i in range(part.num_rows)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), own], ["id", "runs"])
 
-    runs = likely_needed(texts, opened).mapInArrow(sets_of, "id long, runs binary").join(opened, "id")
+    runs = placed.mapInArrow(sets_of, "id long, runs binary").join(opened, "id")
     packed = stored(runs.groupBy("block").applyInPandas(_differences, "block long, id long, copies long, runs binary"), "blocks-packed")
     links = stored(
         packed.join(sides, "block").groupBy("pair").applyInPandas(_links(percent), "id long, least long, links long"),
@@ -273,3 +285,20 @@ def similar_documents(
             F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
         )
     )
+
+
+def without_similar(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group that ``similar_documents`` links: that with the smallest ``doc_id``.
+
+    Of several rows with one id, one stays. Rows without an id are compared by
+    their whole text, and one of each text stays. Only rows that may have to go
+    are shuffled. Texts without words are linked with nothing, so they stay.
+    """
+    linked = similar_documents(documents, shingle_words=shingle_words, percent=percent)
+    gone = stored(linked.where("doc_id != component_id").select("doc_id"), "similar-ids")
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    suspect = F.col("doc_id").isNull() | likely_among(gone.union(repeated).withColumnRenamed("doc_id", "id"), "doc_id")
+    once = documents.where(suspect).join(gone, "doc_id", "left_anti").groupBy(
+        "doc_id", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("digest")
+    ).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in documents.columns])).alias("kept"))
+    return documents.where(~suspect).union(once.select("kept.*"))

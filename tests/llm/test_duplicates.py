@@ -7,7 +7,7 @@ import numpy as np
 from starforge.llm.decontaminate import contaminated_documents
 from starforge.llm.fingerprints import edited_sum, likeness, paragraphs_sum
 from starforge.llm.passages import common_passages, compact_windows, repeated_passages
-from starforge.llm.similar_sets import part_tokens, similar_documents
+from starforge.llm.similar_sets import part_tokens, similar_documents, without_similar
 
 random.seed(3)
 WORDS = ["".join(random.choice("abcdefghij") for _ in range(5)) for _ in range(4000)]
@@ -150,3 +150,15 @@ def test_likeness_holds_for_a_long_text_that_repeats_a_line():
     text = "\n".join([("a line that comes again " * 5)[:100]] * 4000)
     mark, edited_mark = paragraphs_sum(text), paragraphs_sum(text[: len(text) * 2 // 3])
     assert 0.8 < likeness(mark, edited_mark) < 1
+
+
+def test_one_document_of_each_group_stays(documents):
+    base = prose(100)
+    near = " ".join(edited(base, 1))
+    rows = [(1, " ".join(base)), (1, " ".join(base)), (2, near), (3, "alone"), (3, "alone"), (4, None), (5, ""), (None, near), (None, near), (None, "x"), (None, None)]
+    kept = without_similar(documents([(*r, "a") for r in rows]))
+    assert kept.columns == documents([]).columns
+    key = lambda r: (r[0] is None, r[0] or 0, r[1] or "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=key) == sorted(
+        [(1, " ".join(base)), (3, "alone"), (4, None), (5, ""), (None, near), (None, "x"), (None, None)], key=key
+    )
