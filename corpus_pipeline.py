@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.decontaminate import benchmark_matches
+from starforge.llm.decontaminate import without_benchmark
 from starforge.llm.mixing import mixing_plan, repeated, with_copies
 from starforge.llm.queries import TOXIC_SCORE, WORD
 from starforge.llm.shards import shard_by_bytes
@@ -32,8 +32,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a copy of an item of the benchmark in ``folder``."""
-    matches = benchmark_matches(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return documents.where(F.size(matches) == 0)
+    return without_benchmark(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix_by_weight(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

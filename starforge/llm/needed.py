@@ -41,12 +41,12 @@ class Members:
                 yield part
 
 
-def place_of(key: str) -> Column:
+def place_of(key: str | Column) -> Column:
     """The number that stands for ``key`` in such a set."""
     return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).alias("place")
 
 
-def likely_among(ids: DataFrame, key: str) -> Column:
+def likely_among(ids: DataFrame, key: str | Column) -> Column:
     """Whether ``key`` is among the column ``id`` of ``ids``: true for all that are, and for a few others by chance."""
     members = Members(ids.select(place_of("id")))
 
