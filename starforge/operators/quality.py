@@ -26,16 +26,14 @@ def duplicate_groups(df: DataFrame, cols: Sequence[str], count_col: str = "copie
 
 
 def delete_duplicated(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove every copy of rows whose ``cols`` occur more than once.
+    """The ``cols`` of all rows that occur once; every copy of a repeated row is removed.
 
     Rows with a null in ``cols`` are never removed, as a tuple ``IN`` is never
-    true on null. Groups are counted with a partial (map-side) aggregation, so
-    a key holding a large share of the rows is combined before the shuffle;
-    the anti join back then splits a skewed partition adaptively.
+    true on null; each of their copies stays. One aggregation tells all this,
+    combined before the shuffle, so a row repeated very often is no hot key.
     """
-    dups = duplicate_groups(df.filter(~any_null(cols)), cols).select(*[F.col(c).alias(f"_d_{c}") for c in cols])
-    cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_d_{c}") for c in cols])
-    return df.join(dups, cond, "left_anti")
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).filter((F.col("_copies") == 1) | any_null(cols))
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*cols)
 
 
 def check_primary_key(df: DataFrame, table_name: str, key: str) -> DataFrame:

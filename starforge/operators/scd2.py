@@ -230,16 +230,18 @@ def late_changes(changes: DataFrame) -> DataFrame:
     return prior.filter(F.col("ts") < F.col("_prior_ts")).select(*changes.columns)
 
 
-def current_state(changes: DataFrame) -> DataFrame:
-    """Upsert view of the feed: each key's last change by (ts, seq); deleted keys are absent.
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Each key's last change by (ts, seq), a delete included.
 
     A grouped ``max_by`` is combined map-side, so a hot key is reduced before the shuffle.
     """
-    order = F.struct("ts", "seq")
-    last = changes.groupBy(KEY).agg(F.max_by(F.struct(*changes.columns), order).alias("_c"))
-    return last.select("_c.*").filter(F.col("op") != "delete").select(
-        KEY, *CHANGE_VALUES, F.col("ts").alias("updated_at")
-    )
+    last = changes.groupBy(KEY).agg(F.max_by(F.struct(*changes.columns), F.struct("ts", "seq")).alias("_c"))
+    return last.select("_c.*")
+
+
+def current_state(changes: DataFrame) -> DataFrame:
+    """Upsert view of the feed: each key's last change by (ts, seq); deleted keys are absent."""
+    return last_changes(changes).filter(F.col("op") != "delete").select(KEY, *CHANGE_VALUES, F.col("ts").alias("updated_at"))
 
 
 def history_violations(dim: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ from starforge.functions.text import split_title_tokens
 from starforge.functions.text import strip_unicode
 from starforge.operators.columns import drop_columns, map_columns, string_columns, strip_strings
 from starforge.operators.predicates import any_null
+from starforge.schemas import CAR_LISTINGS
 
 REJECT_COLUMNS = ["feed", "record_id", "failed_columns", "raw_values"]
 
@@ -174,10 +175,15 @@ def new_price_failures(raw: DataFrame) -> DataFrame:
 USED_PRICE_FIELDS = ["average_price", "minimum_price", "maximum_price"]
 
 
+def incomplete_row(raw: DataFrame) -> Column:
+    """Whether a row has a null (or a text that stands for one) in any column."""
+    text = set(string_columns(raw))
+    return _any([is_missing(c) if c in text else F.col(c).isNull() for c in raw.columns])
+
+
 def clean_used_prices(raw: DataFrame, keep: tuple[str, ...] = (), persist: Persist | None = None) -> Cleaned:
     """Drop incomplete rows, split titles by the used-feed rule and parse the three prices."""
-    text = set(string_columns(raw))
-    complete = raw.filter(~_any([is_missing(c) if c in text else F.col(c).isNull() for c in raw.columns]))
+    complete = raw.filter(~incomplete_row(raw))
     title = split_title_tokens(F.col("_tok"), USED_TITLE_THRESHOLD)
     parsed = complete.withColumn("_tok", tokens("car_model")).select(
         "*",
@@ -209,6 +215,14 @@ def clean_used_prices(raw: DataFrame, keep: tuple[str, ...] = (), persist: Persi
 FEATURE_ZERO_COLUMNS = ["id", "prod_year", "mileage", "cylinders", "airbags"]
 
 
+def incomplete_listing() -> Column:
+    """Whether cleaning drops a listing for a null in a kept column or a zero where none may be."""
+    kept = [c for c in CAR_LISTINGS.fieldNames() if c not in UNUSED_LISTING_COLUMNS]
+    number = {"mileage": parse_first_int("mileage"), "cylinders": nan_to_null("cylinders")}
+    zero = [F.coalesce(number.get(c, F.col(c)) == 0, F.lit(False)) for c in FEATURE_ZERO_COLUMNS]
+    return _any([*zero, *[F.col(c).isNull() for c in kept], nan_to_null("cylinders").isNull()])
+
+
 def clean_features(raw: DataFrame, persist: Persist | None = None) -> Cleaned:
     """Typed, complete feature rows from the listings feed.
 

@@ -179,6 +179,14 @@ def old_car_prices(s: StagedFeeds, cp: DataFrame) -> DataFrame:
     )
 
 
+def price_dates(new: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dates that the two price tables hold, straight from the staged rows: every complete vehicle is priced."""
+    return (
+        new.dropna(subset=VEHICLE).select(F.to_date("date_range").alias("date_range")),
+        used.dropna(subset=["manufacturer", "model", "prodyear"]).select(parse_year_month("month_year").alias("month_year")),
+    )
+
+
 OLD_PRICES_STORED = ["old_car_priceid", "carpriceid", "month_year", "max_price", "min_price", "avg_price"]
 
 FEATURE_TEXT = ["manufacturer", "model", "prod_year", "category", "leather_interior", "color", "fuel_type", "gear_box_type"]

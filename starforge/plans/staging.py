@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starforge.functions.text import trim_spaces
 from starforge.operators.keys import assign_keys
 from starforge.operators.quality import delete_duplicated, duplicate_groups, fits_types
-from starforge.plans.cleaning import Cleaned
 from starforge.schemas import MAX_TEXT_LENGTH, STAGING_CAR, STAGING_NEW_CAR, STAGING_OLD_CAR
 
 NEW_DUPLICATE_KEY = [
@@ -147,10 +146,3 @@ def duplicate_feature_report(staging_car: DataFrame) -> DataFrame:
 def duplicate_new_price_groups(clean: DataFrame) -> DataFrame:
     """Groups of typed new-price rows occurring more than once, before the delete."""
     return duplicate_groups(typed_new_prices(clean).rows.select(*NEW_DUPLICATE_KEY), NEW_DUPLICATE_KEY, "copies")
-
-
-def all_rejects(*parts: Cleaned | Staged) -> DataFrame:
-    out = parts[0].rejects
-    for p in parts[1:]:
-        out = out.unionByName(p.rejects)
-    return out

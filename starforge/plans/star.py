@@ -161,19 +161,11 @@ def fact_car(
 VEHICLE = ["manufacturer", "model", "prod_year"]
 
 
-def fact_car_current(
-    dim_car_rows: DataFrame, features: DataFrame, new_prices: DataFrame, old_prices: DataFrame, date_dim_rows: DataFrame
-) -> DataFrame:
-    """The fact of current vehicle versions: one row per vehicle, gear box and date of its own new prices.
-
-    Each input is aggregated to its vehicle first, so the fact never has more
-    rows than there are (vehicle, gear box, price date) combinations in the
-    feeds. Vehicles without used prices are left out.
-    """
-    own = lambda df: df.withColumn("manufacturer", F.lower("manufacturer"))
+def current_versions(dim_car_rows: DataFrame, features: DataFrame) -> DataFrame:
+    """What the current versions of each vehicle and gear box have in common."""
     kinds = features.select("featureid", "prod_year", "gear_box_type", "yearid", "gearboxid")
-    versions = (
-        own(dim_car_rows.filter("current_flag"))
+    return (
+        dim_car_rows.filter("current_flag").withColumn("manufacturer", F.lower("manufacturer"))
         .join(kinds, "featureid")
         .groupBy(*VEHICLE, "gear_box_type")
         .agg(
@@ -186,9 +178,25 @@ def fact_car_current(
             F.mode("fuel_type", True).alias("popular_fuel_type"),
         )
     )
+
+
+def current_fact(versions: DataFrame, new_prices: DataFrame, old_prices: DataFrame) -> DataFrame:
+    """One row per vehicle, gear box and date of the vehicle's own new prices, for vehicles with used prices.
+
+    Each input is aggregated to its vehicle first, so there are never more rows
+    than combinations of vehicle, gear box and price date in the feeds.
+    """
+    own = lambda df: df.withColumn("manufacturer", F.lower("manufacturer"))
     changes = own(new_prices.filter("date_range is not null")).groupBy(*VEHICLE, F.col("date_range").alias("price_date")).agg(
         F.max("price_change").alias("high_pricechange"), F.min("price_change").alias("low_pricechange")
     )
     used = own(old_prices).groupBy(*VEHICLE).agg(F.max("max_price").alias("highest_price"), F.min("min_price").alias("lowest_price"))
+    return versions.join(used, VEHICLE).join(changes, VEHICLE)
+
+
+def fact_car_current(
+    dim_car_rows: DataFrame, features: DataFrame, new_prices: DataFrame, old_prices: DataFrame, date_dim_rows: DataFrame
+) -> DataFrame:
+    """The fact of current vehicle versions and their own prices, with the ids of its dates."""
     dates = date_dim_rows.select("date_id", F.col("date").cast("date").alias("price_date"))
-    return versions.join(used, VEHICLE).join(changes, VEHICLE).join(dates, "price_date")
+    return current_fact(current_versions(dim_car_rows, features), new_prices, old_prices).join(dates, "price_date")

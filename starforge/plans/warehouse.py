@@ -28,7 +28,8 @@ from starforge.operators.quality import (
     union_all,
 )
 from starforge.plans import cleaning, normalize, staging, star
-from starforge.sources.feeds import csv_write, feed_path, read_feed
+from starforge.schemas import STAGING_NEW_CAR, STAGING_OLD_CAR
+from starforge.sources.feeds import feed_path, read_feed
 from starforge.sources.tables import TableStore, input_fingerprint
 
 STAGING_TABLES = ["staging_car", "staging_new_car", "staging_old_car"]
@@ -83,7 +84,10 @@ def run_key(spark: SparkSession, feeds_root: str, as_of: str) -> str:
 class WarehouseRun:
     """One build of the warehouse from the raw feeds in ``feeds_root`` into ``root``."""
 
-    def __init__(self, spark: SparkSession, feeds_root: str, root: str, as_of: str = "2024-01-01 00:00:00"):
+    def __init__(
+        self, spark: SparkSession, feeds_root: str, root: str, as_of: str = "2024-01-01 00:00:00", feeds: dict[str, DataFrame] | None = None
+    ):
+        """``feeds`` holds feeds that were read in another way than from their tables in ``feeds_root``."""
         self.spark = spark
         self.feeds_root = feeds_root
         self.root = root.rstrip("/")
@@ -92,6 +96,7 @@ class WarehouseRun:
         self.run_root = f"{self.root}/runs/{self.key}"
         self.store = TableStore(spark, self.run_root)
         self._cache: dict[str, DataFrame] = {}
+        self._feeds = feeds or {}
 
     # ------------------------------------------------------------ storage
 
@@ -117,7 +122,7 @@ class WarehouseRun:
     # -------------------------------------------------------------- feeds
 
     def raw(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.feeds_root, name)
+        return self._feeds[name] if name in self._feeds else read_feed(self.spark, self.feeds_root, name)
 
     def _cleaned(self, name: str) -> cleaning.Cleaned:
         """Cleaned rows and rejects of a feed, both read from one stored parse of it.
@@ -232,6 +237,19 @@ class WarehouseRun:
     def dim_car(self) -> DataFrame:
         return self.table("dim_car", lambda: star.dim_car(self.features_natural(), self.as_of))
 
+    def listed_versions(self) -> DataFrame:
+        """What the current fact needs of the listings, built without any price feed."""
+
+        def build() -> DataFrame:
+            none = lambda kinds: self.spark.createDataFrame([], kinds)
+            staged = normalize.StagedFeeds(self.staging_car(), none(STAGING_NEW_CAR), none(STAGING_OLD_CAR))
+            names = self.table("listed_lookups", lambda: normalize.conformed_lookups(staged))
+            shared = [normalize.lookup_table(names, name) for name in ("year", "car", "model")]
+            features = self.table("listed_features", lambda: normalize.features(staged, normalize.Lookups(*shared, self.attributes())))
+            return star.current_versions(star.dim_car(features, self.as_of), features)
+
+        return self.table("listed_versions", build)
+
     def dim_gear_box(self) -> DataFrame:
         return self.table("dim_gear_box", lambda: star.dim_gear_box(self.lookup("gear_box")))
 
@@ -239,7 +257,7 @@ class WarehouseRun:
         return self.table("dim_prodyear", lambda: star.dim_prodyear(self.lookup("year")))
 
     def date_dim(self) -> DataFrame:
-        return self.table("date_dim", lambda: star.date_dim(self.new_car_prices(), self.old_car_prices()))
+        return self.table("date_dim", lambda: star.date_dim(*normalize.price_dates(self.staging_new_car(), self.staging_old_car())))
 
     def fact_car(self) -> DataFrame:
         return self.table(
@@ -310,8 +328,3 @@ def published_table(spark: SparkSession, root: str, name: str, manifest: str = "
     if m is None:
         raise FileNotFoundError(f"{name} is not in the published manifest under {root}")
     return spark.read.parquet(m[0])
-
-
-def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Export cleaned rows as a folder of headed CSV text."""
-    csv_write(df, path)

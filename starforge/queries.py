@@ -9,6 +9,7 @@ and return what they stored, read back.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,20 +28,23 @@ from starforge.functions import (
 )
 from starforge.operators import profiling, scd2
 from starforge.operators.columns import strip_strings
+from starforge.operators.history import StoredHistory
 from starforge.operators.keys import assign_keys
 from starforge.operators.predicates import filter_not_equal, rows_with_nulls
 from starforge.operators.quality import type_violations, union_all
 from starforge.operators.relational import head_rows
-from starforge.plans import cleaning, normalize, staging, star
+from starforge.plans import audit, cleaning, normalize, staging, star, valuation
+from starforge.plans.batches import PriceTables
 from starforge.plans.warehouse import (
     NORMALIZED_TABLES,
     PRIMARY_KEYS,
     WAREHOUSE_TABLES,
     WarehouseRun,
 )
-from starforge.schemas import CAR_LISTINGS, MAX_TEXT_LENGTH, RAW_FEEDS
+from starforge.schemas import CAR_LISTINGS, DIM_CAR, FEATURE_CHANGES, MAX_TEXT_LENGTH, RAW_FEEDS, TRACKED_ATTRIBUTES
 from starforge.session import fresh_work_path, materialize
-from starforge.sources.feeds import csv_read, csv_write, feed_path, read_feed
+from starforge.sources.feeds import csv_load, csv_read, csv_write, feed_path, read_feed
+from starforge.sources.published import PublishedTables
 from starforge.sources.tables import TableStore, write_clustered
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"
@@ -407,17 +411,6 @@ def build_date_dim(spark: SparkSession, root: str, out_root: str | None = None)
     return _run(spark, root, "build_date_dim", out_root).date_dim()
 
 
-def build_fact_car(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The vehicle fact table, stored after its references are checked."""
-    run = _run(spark, root, "build_fact_car", out_root, as_of)
-    orphans = run.foreign_key_orphans(["fact_car", "dim_car", "date_dim", "dim_prodyear", "dim_gear_box"])
-    if orphans.take(1):
-        from starforge.operators.quality import IntegrityError
-
-        raise IntegrityError("fact_car has orphan references")
-    return run.fact_car()
-
-
 def build_warehouse(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Raw feeds to all twenty tables in one run, published as one version; row counts.
 
@@ -439,21 +432,6 @@ def check_foreign_keys(spark: SparkSession, root: str, out_root: str | None = No
     return _run(spark, root, "check_foreign_keys", out_root).foreign_key_orphans(WAREHOUSE_TABLES)
 
 
-def write_fact_clustered(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The fact stored partitioned by date_id and sorted by dim_carid within each file, read back.
-
-    Rows are range-partitioned on (date_id, dim_carid), so a busy date is
-    split over several tasks while every file stays sorted by vehicle.
-    """
-    out = _out(spark, "write_fact_clustered", out_root)
-    run = WarehouseRun(spark, root, out)
-    fact = run.fact_car()
-    path = f"{out}/fact_car_clustered"
-    write_clustered(fact, path, ["date_id"], ["dim_carid"])
-    back = spark.read.schema(fact.schema).parquet(path)
-    return back.select(*fact.columns)
-
-
 # Columns of the current fact that describe it without the dimension tables.
 CURRENT_FACT = [
     "manufacturer", "model", "prod_year", "gear_box_type", "price_date", "max_airbags", "avg_enginevolume",
@@ -501,6 +479,51 @@ def used_price_monthly_summary(spark: SparkSession, root: str, out_root: str | N
     run = _run(spark, root, "used_price_monthly_summary", out_root)
     return reports.used_price_monthly_summary(run.staging_old_car())
 
+
+def prices_by_valid_version(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """New prices of each vehicle and date beside the vehicle versions that were valid on that date."""
+    run = _run(spark, root, "prices_by_valid_version", out_root)
+    return valuation.prices_by_valid_version(scd2.apply_changes(_changes(spark, root)), run.staging_new_car())
+
+
+def used_value_by_age(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The median share of the first new price that used prices still reach, per manufacturer and age."""
+    run = _run(spark, root, "used_value_by_age", out_root)
+    return valuation.used_value_by_age(run.staging_new_car(), run.staging_old_car())
+
+
+def audit_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the rows of each raw feed, as counts and shares."""
+    feeds = [read_feed(spark, root, name) for name in ("car_listings", "new_price_feed", "used_price_feed")]
+    return audit.feed_outcomes(*feeds, persist=materialize)
+
+
+def load_csv_feeds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the raw feeds as CSV, stage them from these files alone, and count each vehicle's staged rows."""
+    out = _out(spark, "load_csv_feeds", out_root)
+    feeds, rejects = {}, []
+    for name in ("car_listings", "new_price_feed", "used_price_feed"):
+        path = f"{out}/csv-{uuid.uuid4().hex[:8]}/{name}"
+        feed = read_feed(spark, root, name)
+        csv_write(feed.select([F.col(c).cast("string") for c in feed.columns]), path)
+        feeds[name], unfit = csv_load(spark, path, RAW_FEEDS[name], name)
+        rejects.append(unfit)
+    TableStore(spark, out).write("csv_rejects", union_all(rejects))
+    run = WarehouseRun(spark, root, out, feeds=feeds)
+    run.rejects()
+    return reports.staged_rows_by_vehicle(run.staging_car(), run.staging_new_car(), run.staging_old_car())
+
+
+def load_warehouse_batches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge the price feeds year by year of arrival into the stored price tables and fact; what each year changed."""
+    out = _out(spark, "load_warehouse_batches", out_root)
+    tables = PriceTables(spark, f"{out}/prices", WarehouseRun(spark, root, out).listed_versions())
+    new, used = read_feed(spark, root, "new_price_feed"), read_feed(spark, root, "used_price_feed")
+    year = F.year("scraped_at")
+    for row in new.select(year.alias("year")).union(used.select(year)).distinct().orderBy("year").collect():
+        tables.load(row["year"], new.where(year == row["year"]), used.where(year == row["year"]))
+    return tables.report()
+
 # -------------------------------------------------------------------- history
 
 
@@ -591,6 +614,21 @@ def dim_car_as_of(spark: SparkSession, root: str, t: str = "2024-05-15 00:00:00"
     return scd2.as_of_view(scd2_replay_snapshots(spark, root, out_root), t)
 
 
+def edit_stored_dim_car(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Insert, update and delete on the stored vehicle dimension, a day apart, after all exports were synced."""
+    out = _out(spark, "edit_stored_dim_car", out_root)
+    snaps = _snapshots(spark, root)
+    history = StoredHistory(spark, f"{out}/edited")
+    history.start(replay_snapshots(spark, snaps, TableStore(spark, out)))
+    last = snapshot_times(snaps)[-1]
+    added = [(None, "TOYOTA", "INNOVA", 18, 4, "YES", "SILVER", "PETROL")]
+    columns = StructType([f for f in DIM_CAR.fields if f.name in (scd2.KEY, *TRACKED_ATTRIBUTES)])
+    history.insert(spark.createDataFrame(added, columns), last + timedelta(days=1))
+    history.update(F.col("fuel_type") == "Diesel", {"engine_volume": 20, "color": "Black"}, last + timedelta(days=2))
+    history.delete(F.col("airbags") == 2, last + timedelta(days=3))
+    return history.versions()
+
+
 def _changes(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "feature_changes")
 
@@ -615,9 +653,15 @@ def scd2_late_change_rejects(spark: SparkSession, root: str, out_root: str | Non
 
 
 def upsert_current_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Current state of each feature after plain upserts and deletes, stored."""
-    state = scd2.current_state(scd2.distinct_changes(_changes(spark, root)))
-    return _store_and_read(spark, "upsert_current_features", state, out_root, "features_current")
+    """Merge the change feed into the stored current state of each feature.
+
+    The stored state keeps the last change of every key, deletes included, so
+    that a feed merged later, or again, gives the same table.
+    """
+    tables = PublishedTables(spark, _out(spark, "upsert_current_features", out_root))
+    changes = tables.read("features_current", FEATURE_CHANGES).unionByName(_changes(spark, root))
+    tables.commit(uuid.uuid4().hex, replace={"features_current": scd2.last_changes(changes)})
+    return scd2.current_state(tables.read("features_current", FEATURE_CHANGES))
 
 
 def check_history_rules(spark: SparkSession, root: str) -> DataFrame:

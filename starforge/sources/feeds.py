@@ -10,9 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge.schemas import RAW_FEEDS
+from starforge.session import materialize
 
 # Text written for a null cell, so that an empty string and a null stay apart.
 CSV_NULL = "\\N"
@@ -39,12 +40,6 @@ def balance_partitions(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read any Parquet table stored as ``<root>/<name>.parquet``."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(feed_path(root, name))
-
-
 def _csv_options() -> dict[str, str]:
     return {
         "header": "true",
@@ -96,9 +91,49 @@ def csv_read(spark: SparkSession, path: str, schema: StructType, failfast: bool
     return _text_cells(rows, r"^\\{2,}N$", lambda c: F.substr(c, F.lit(2)))
 
 
-def csv_scan(spark: SparkSession, path: str, na_values: tuple[str, ...] = ("N/A", "NA", "NaN", "null")) -> DataFrame:
-    """Read headed CSV as text columns, turning the listed missing-value tokens into nulls."""
-    df = spark.read.options(**_csv_options()).option("multiLine", "true").csv(path)
-    return df.select(
-        [F.when(~F.col(c).isin(*na_values), F.col(c)).alias(c) for c in df.columns]
+# Texts that stand for a missing value in scraped CSV files.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
+    "n/a", "nan", "null",
+)
+
+
+def csv_scan(spark: SparkSession, path: str, na_values: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
+    """Read headed CSV as text columns, with the listed texts as nulls."""
+    return _checked_text(spark, path, na_values).drop("_corrupt")
+
+
+def _checked_text(spark: SparkSession, path: str, na_values: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
+    """The text columns of headed CSV and a last column that tells corrupt rows.
+
+    Rows that do not have one value for each header have their whole text in a
+    ``_corrupt``, which is null for all others.
+    """
+    reader = spark.read.options(**_csv_options()).option("emptyValue", "").option("multiLine", "true")
+    names = reader.csv(path).columns
+    fields = StructType([StructField(n, StringType()) for n in [*names, "_corrupt"]])
+    # All columns are parsed even where few are needed, as only then are corrupt rows told from others.
+    rows = reader.schema(fields).options(columnNameOfCorruptRecord="_corrupt", mode="PERMISSIVE", columnPruning="false").csv(path)
+    escaped = lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c)
+    return rows.select(*[escaped(F.when(~F.col(f"`{c}`").isin(*na_values), F.col(f"`{c}`"))).alias(c) for c in names], "_corrupt")
+
+
+def csv_load(spark: SparkSession, path: str, schema: StructType, name: str) -> tuple[DataFrame, DataFrame]:
+    """Load headed CSV into declared columns, found by their names; returns the rows and those that do not fit.
+
+    Rejects are (feed, record_id, failed_columns, raw_values): a corrupt row with
+    its text, or a row with values that its columns' types cannot hold.
+    """
+    text = materialize(_checked_text(spark, path))
+    fits = {f.name: F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull() for f in schema.fields}
+    failed = F.array_compact(F.array(
+        F.when(F.col("_corrupt").isNotNull(), F.struct(F.lit("_corrupt").alias("column"), F.col("_corrupt").alias("value"))),
+        *[F.when(~ok & F.col("_corrupt").isNull(), F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, ok in fits.items()],
+    ))
+    checked = text.withColumn("_failed", failed)
+    rows = checked.where(F.size("_failed") == 0).select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    rejects = checked.where(F.size("_failed") > 0).select(
+        F.lit(name).alias("feed"), F.col(schema.fields[0].name).alias("record_id"),
+        F.col("_failed.column").alias("failed_columns"), F.col("_failed.value").alias("raw_values"),
     )
+    return rows, rejects

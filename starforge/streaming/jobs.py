@@ -32,6 +32,7 @@ from starforge.schemas import (
     schema,
 )
 from starforge.session import materialize
+from starforge.sources.published import PublishedTables
 from starforge.sources.tables import TableStore
 from starforge.streaming.sources import read_feed_stream
 
@@ -200,17 +201,6 @@ def _latest_or_empty(store: TableStore, name: str, schema: StructType) -> DataFr
     return store.read(name, last) if last else store.spark.createDataFrame([], schema)
 
 
-def _before_batch(store: TableStore, name: str, schema: StructType, tag: str) -> DataFrame:
-    """The table as the previous batch left it (versions tagged before ``tag``).
-
-    A batch replayed after committing some of its outputs must start from
-    the same inputs as its first attempt, not from its own partial writes.
-    """
-    number = lambda t: int(t.rsplit("-", 1)[1])
-    earlier = [v for v in store.tagged(name) if number(v.tag) < number(tag)]
-    return store.read(name, earlier[-1]) if earlier else store.spark.createDataFrame([], schema)
-
-
 def upsert_current_features_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
                                    source_path: str | None = None) -> DataFrame:
     """Current state per feature from the streamed change feed; the greatest (ts, seq) wins.
@@ -247,21 +237,19 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
     current version at its first applied change; open a version for every
     applied insert or update, closed by the key's next applied change.
 
-    Closed versions never change, so they are appended once (``closed``),
-    while only the current versions (one per live key) are rewritten per
-    batch (``current``). Each batch commits rejects, closed versions, state
-    and then current versions, all tagged by batch id, so a replayed batch
-    writes nothing twice.
+    Closed versions never change, so they are appended once, while only the
+    current versions (one per live key) are rewritten per batch. All tables of
+    a batch are published in one step. So readers never see half a batch, and a
+    batch that stopped before that starts again from the same tables.
     """
-    store = TableStore(spark, out)
+    tables = PublishedTables(spark, out)
     stream = read_feed_stream(spark, root, "feature_changes", max_files_per_trigger, source_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
-        if store.find("current", tag) is not None:
+        if tables.has(tag):
             return
-        state = _before_batch(store, "state", STATE_SCHEMA, tag)
-        current = _before_batch(store, "current", DIM_CAR, tag)
+        state, current = tables.read("state", STATE_SCHEMA), tables.read("current", DIM_CAR)
         events = batch.dropDuplicates(["seq"]).join(
             state.select("featureid", "last_seq", "max_ts"), "featureid", "left"
         )
@@ -270,7 +258,7 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
         prior = F.greatest(F.col("max_ts"), F.col("_batch_prior"))
         flagged = scanned.withColumn("_late", F.coalesce(F.col("ts") < prior, F.lit(False)))
         cols = FEATURE_CHANGES.fieldNames()
-        store.write("rejects", flagged.filter("_late").select(*cols), tag=tag)
+        rejects = flagged.filter("_late").select(*cols)
 
         applied = flagged.filter(~F.col("_late")).select(*cols)
         firsts = applied.groupBy("featureid").agg(F.min("ts").alias("_first_ts"))
@@ -279,7 +267,7 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
             {"current_flag": F.lit(False), "expired_timestamp": F.col("_first_ts")}
         ).select(*DIM_CAR_COLUMNS)
         opened = scd2.apply_changes(applied)
-        store.write("closed", closed_now.unionByName(opened.filter(~F.col("current_flag"))), tag=tag)
+        closed = closed_now.unionByName(opened.filter(~F.col("current_flag")))
 
         seen = batch.groupBy("featureid").agg(F.max("seq").alias("b_seq"), F.max("ts").alias("b_ts"))
         last_applied = applied.groupBy("featureid").agg(F.max_by("ts", F.struct("ts", "seq")).alias("a_ts"))
@@ -292,14 +280,20 @@ def change_stream_to_dimension(spark: SparkSession, root: str, out: str, max_fil
                 F.greatest("max_ts", "b_ts").alias("max_ts"),
             )
         )
-        store.write("state", new_state, tag=tag)
         kept = current.join(firsts.select("featureid"), "featureid", "left_anti").select(*DIM_CAR_COLUMNS)
-        store.write("current", kept.unionByName(opened.filter(F.col("current_flag"))), tag=tag)
+        open_now = kept.unionByName(opened.filter(F.col("current_flag")))
+        tables.commit(tag, append={"closed": closed, "rejects": rejects}, replace={"current": open_now, "state": new_state})
 
     run_batches(stream, handle, f"{out}/_checkpoint")
-    return store.read_appended("closed", DIM_CAR).unionByName(_latest_or_empty(store, "current", DIM_CAR))
+    return published_versions(spark, out)
+
+
+def published_versions(spark: SparkSession, out: str) -> DataFrame:
+    """Every version of the streamed dimension as the last published batch left it."""
+    tables = PublishedTables(spark, out)
+    return tables.read("closed", DIM_CAR).unionByName(tables.read("current", DIM_CAR))
 
 
 def late_change_rejects(spark: SparkSession, out: str) -> DataFrame:
     """All changes the change stream rejected as late."""
-    return TableStore(spark, out).read_appended("rejects", FEATURE_CHANGES)
+    return PublishedTables(spark, out).read("rejects", FEATURE_CHANGES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators import scd2
 from starforge.plans import cleaning
 from starforge.sources.feeds import read_feed
+from starforge.sources.tables import TableStore
 from starforge.streaming import jobs
 
 
@@ -74,25 +75,19 @@ def test_daily_stats_and_upserts_equal_batch(spark, sf0001, scratch):
 
 
 def test_change_stream_batch_replayed_after_partial_commit(spark, sf0001, scratch):
-    from starforge.sources.tables import TableStore
-
     changes = read_feed(spark, sf0001, "feature_changes")
+    paths = _split(changes, "seq", 2, f"{scratch}/split")
     feed = f"{scratch}/feed"
-    _land(_split(changes, "seq", 2, f"{scratch}/split"), feed)
     out = f"{scratch}/out"
-    full = jobs.change_stream_to_dimension(spark, None, out, max_files_per_trigger=1, source_path=feed)
-    expected = rows_of(full)
-    # Pretend the last batch stopped after committing its state but before its current versions:
-    # replay it from a copy of the output without that final commit.
-    store = TableStore(spark, out)
-    last_current = store.latest("current")
+    _land(paths[:1], feed)
+    first = rows_of(jobs.change_stream_to_dimension(spark, None, out, max_files_per_trigger=1, source_path=feed))
+    _land(paths[1:], feed)
+    expected = rows_of(jobs.change_stream_to_dimension(spark, None, out, max_files_per_trigger=1, source_path=feed))
+    # A copy of the output in which the last batch wrote its tables but did not publish them,
+    # and without the stream checkpoint, so that every batch is replayed.
+    last_name = TableStore(spark, out).latest("_published").path.rsplit("/", 1)[1]
     replay_out = f"{scratch}/replay"
-    last_name = last_current.path.rsplit("/", 1)[1]
-
-    def skip(folder, names):
-        # Leave out the final current-versions commit, and the stream checkpoint so every batch replays.
-        return [n for n in names if n == "_checkpoint" or (folder.endswith("/current") and n == last_name)]
-
-    shutil.copytree(out, replay_out, ignore=skip)
+    shutil.copytree(out, replay_out, ignore=lambda _, names: [n for n in names if n in ("_checkpoint", last_name)])
+    assert rows_of(jobs.published_versions(spark, replay_out)) == first != expected
     again = jobs.change_stream_to_dimension(spark, None, replay_out, max_files_per_trigger=1, source_path=feed)
     assert rows_of(again) == expected
