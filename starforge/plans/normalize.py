@@ -193,13 +193,9 @@ FEATURE_TEXT = ["manufacturer", "model", "prod_year", "category", "leather_inter
 FEATURE_MEASURES = ["mileage", "cylinders", "airbags", "engine_volume"]
 
 
-def features(s: StagedFeeds, lk: Lookups) -> DataFrame:
-    """Distinct vehicle specifications with their eight lookup ids and four measures.
-
-    The feed id is not part of a specification, so the same specification
-    listed under several ids is one feature.
-    """
-    specs = s.car.select(
+def specifications(car: DataFrame) -> DataFrame:
+    """The distinct complete vehicle specifications of the staged listings, as texts and measures."""
+    return car.select(
         F.lower("manufacturer").alias("manufacturer"), "model", F.col("prodyear").alias("prod_year"),
         "category", "leather_interior", "color", "fuel_type", "gear_box_type",
         F.col("mileage").cast("decimal(18,2)").alias("mileage"),
@@ -207,9 +203,17 @@ def features(s: StagedFeeds, lk: Lookups) -> DataFrame:
         F.col("airbags").cast("int").alias("airbags"),
         F.col("engine_volume").cast("decimal(18,2)").alias("engine_volume"),
     ).dropna(subset=FEATURE_TEXT).distinct()
+
+
+def features(s: StagedFeeds, lk: Lookups) -> DataFrame:
+    """Distinct vehicle specifications with their eight lookup ids and four measures.
+
+    The feed id is not part of a specification, so the same specification
+    listed under several ids is one feature.
+    """
     a = lk.attributes
     resolved = resolve_keys(
-        specs,
+        specifications(s.car),
         _vehicle_lookups(lk)
         + [
             Lookup(a["category"], "category", "category_name", "categoryid"),

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import assign_keys
 from starforge.operators.quality import (
     IntegrityError,
     check_foreign_key,
@@ -28,7 +29,6 @@ from starforge.operators.quality import (
     union_all,
 )
 from starforge.plans import cleaning, normalize, staging, star
-from starforge.schemas import STAGING_NEW_CAR, STAGING_OLD_CAR
 from starforge.sources.feeds import feed_path, read_feed
 from starforge.sources.tables import TableStore, input_fingerprint
 
@@ -238,14 +238,12 @@ class WarehouseRun:
         return self.table("dim_car", lambda: star.dim_car(self.features_natural(), self.as_of))
 
     def listed_versions(self) -> DataFrame:
-        """What the current fact needs of the listings, built without any price feed."""
+        """What the current fact needs of the listings, built without any price feed and without ids of lookups."""
 
         def build() -> DataFrame:
-            none = lambda kinds: self.spark.createDataFrame([], kinds)
-            staged = normalize.StagedFeeds(self.staging_car(), none(STAGING_NEW_CAR), none(STAGING_OLD_CAR))
-            names = self.table("listed_lookups", lambda: normalize.conformed_lookups(staged))
-            shared = [normalize.lookup_table(names, name) for name in ("year", "car", "model")]
-            features = self.table("listed_features", lambda: normalize.features(staged, normalize.Lookups(*shared, self.attributes())))
+            features = assign_keys(normalize.specifications(self.staging_car()), normalize.FEATURE_TEXT + normalize.FEATURE_MEASURES, "featureid")
+            unnamed = F.lit(None).cast("bigint")
+            features = features.withColumns({"yearid": unnamed, "gearboxid": unnamed})
             return star.current_versions(star.dim_car(features, self.as_of), features)
 
         return self.table("listed_versions", build)

@@ -106,7 +106,7 @@ def csv_scan(spark: SparkSession, path: str, na_values: tuple[str, ...] = MISSIN
 def _checked_text(spark: SparkSession, path: str, na_values: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """The text columns of headed CSV and a last column that tells corrupt rows.
 
-    Rows that do not have one value for each header have their whole text in a
+    Rows that do not have one value for each header have their whole text in
     ``_corrupt``, which is null for all others.
     """
     reader = spark.read.options(**_csv_options()).option("emptyValue", "").option("multiLine", "true")
