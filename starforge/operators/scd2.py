@@ -131,6 +131,32 @@ def sync_snapshot(
     return SyncResult(dimension, opened_new, closed_changed, opened_changed, closed_missing)
 
 
+def snapshot_changes(snapshots: DataFrame, times: Sequence) -> DataFrame:
+    """What changed from each export to the next: (snapshot_ts, featureid, change, old_value, new_value).
+
+    ``times`` are the exports' times in order. Every row takes part in two
+    comparisons, as the later side of its own and the earlier side of the next,
+    so all exports are compared in one grouping. ``change`` is 'added',
+    'removed' or the name of an attribute that differs; null equals only null.
+    """
+    following = F.create_map(*[F.lit(t).cast("timestamp_ntz") for pair in zip(times, times[1:]) for t in pair]) if len(times) > 1 else None
+    if following is None:
+        return snapshots.sparkSession.createDataFrame([], "snapshot_ts timestamp_ntz, featureid bigint, change string, old_value string, new_value string")
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in TRACKED_ATTRIBUTES])
+    sides = F.array(F.struct(F.col("snapshot_ts").alias("at"), F.lit(True).alias("later")), F.struct(following[F.col("snapshot_ts")].alias("at"), F.lit(False).alias("later")))
+    rows = snapshots.select(KEY, values.alias("values"), F.explode(sides).alias("side")).where(F.col("side.at") > F.lit(times[0]).cast("timestamp_ntz"))
+    both = rows.groupBy(F.col("side.at").alias("snapshot_ts"), KEY).agg(
+        F.max(F.when(~F.col("side.later"), F.col("values"))).alias("old"), F.max(F.when(F.col("side.later"), F.col("values"))).alias("new")
+    )
+    entry = lambda name, old, new: F.struct(F.lit(name).alias("change"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+    none = F.lit(None)
+    differing = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), entry(c, F.col(f"old.{c}"), F.col(f"new.{c}"))) for c in TRACKED_ATTRIBUTES]
+    changes = F.when(F.col("old").isNull(), F.array(entry("added", none, none))).when(
+        F.col("new").isNull(), F.array(entry("removed", none, none))
+    ).otherwise(F.array_compact(F.array(*differing)))
+    return both.select("snapshot_ts", KEY, F.inline(changes))
+
+
 def purge_expired(dim: DataFrame, source: DataFrame) -> DataFrame:
     """Remove closed versions whose key is still in the source (erases their history)."""
     keys = source.select(F.col(KEY).alias("_k")).distinct()

@@ -33,7 +33,7 @@ from starforge.operators.keys import assign_keys
 from starforge.operators.predicates import filter_not_equal, rows_with_nulls
 from starforge.operators.quality import type_violations, union_all
 from starforge.operators.relational import head_rows
-from starforge.plans import audit, cleaning, normalize, staging, star, valuation
+from starforge.plans import audit, cleaning, forecast, normalize, staging, star, valuation
 from starforge.plans.batches import PriceTables
 from starforge.plans.warehouse import (
     NORMALIZED_TABLES,
@@ -45,6 +45,7 @@ from starforge.schemas import CAR_LISTINGS, DIM_CAR, FEATURE_CHANGES, MAX_TEXT_L
 from starforge.session import fresh_work_path, materialize
 from starforge.sources.feeds import csv_load, csv_read, csv_write, feed_path, read_feed
 from starforge.sources.published import PublishedTables
+from starforge.sources.searchable import SearchableTable
 from starforge.sources.tables import TableStore, write_clustered
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"
@@ -452,6 +453,20 @@ def fact_car_current(spark: SparkSession, root: str, out_root: str | None = None
     return spark.read.schema(fact.schema).parquet(path).select(*CURRENT_FACT)
 
 
+# The fact can be searched by each of these alone.
+FACT_KEYS = {
+    "price_date": ["price_date"], "vehicle": ["manufacturer", "model", "prod_year"], "prod_year": ["prod_year"], "gear_box_type": ["gear_box_type"],
+}
+
+
+def look_up_fact_by_key(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the current fact for searches by vehicle, date, year or gear box, and find the last of each."""
+    out = _out(spark, "look_up_fact_by_key", out_root)
+    fact = SearchableTable(spark, f"{out}/searchable-{uuid.uuid4().hex[:8]}", FACT_KEYS)
+    fact.store(fact_car_current(spark, root, out))
+    return union_all([fact.search(key, fact.greatest(key)).select(F.lit(key).alias("lookup"), *CURRENT_FACT) for key in FACT_KEYS])
+
+
 def csv_feed_roundtrip(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The listings written as headed CSV and read back with their declared schema."""
     path = f"{_out(spark, 'csv_feed_roundtrip', out_root)}/car_listings_csv"
@@ -492,6 +507,16 @@ def used_value_by_age(spark: SparkSession, root: str, out_root: str | None = Non
     return valuation.used_value_by_age(run.staging_new_car(), run.staging_old_car())
 
 
+def used_price_forecast(spark: SparkSession, root: str, out_root: str | None = None, since: str = "2023-01-01") -> DataFrame:
+    """Average used prices from ``since`` on, forecast for each vehicle and month from earlier months alone."""
+    out = _out(spark, "used_price_forecast", out_root)
+    prices = forecast.monthly_prices(WarehouseRun(spark, root, out).staging_old_car())
+    store = TableStore(spark, out)
+    model = store.read("price_forecast_model", store.write("price_forecast_model", forecast.train_forecast(prices, since)))
+    wanted = prices.where(F.col("month") >= F.lit(since).cast("date"))
+    return store.read("price_forecast", store.write("price_forecast", forecast.forecast(model, wanted, since)))
+
+
 def audit_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """What became of the rows of each raw feed, as counts and shares."""
     feeds = [read_feed(spark, root, name) for name in ("car_listings", "new_price_feed", "used_price_feed")]
@@ -614,6 +639,12 @@ def dim_car_as_of(spark: SparkSession, root: str, t: str = "2024-05-15 00:00:00"
     return scd2.as_of_view(scd2_replay_snapshots(spark, root, out_root), t)
 
 
+def log_snapshot_changes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every value that changed from one monthly export to the next, stored as an audit trail."""
+    snaps = _snapshots(spark, root)
+    return _store_and_read(spark, "log_snapshot_changes", scd2.snapshot_changes(snaps, snapshot_times(snaps)), out_root, "snapshot_changes")
+
+
 def edit_stored_dim_car(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Insert, update and delete on the stored vehicle dimension, a day apart, after all exports were synced."""
     out = _out(spark, "edit_stored_dim_car", out_root)
