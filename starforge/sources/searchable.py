@@ -34,7 +34,9 @@ class SearchableTable:
         """Write the rows, ordered so that files cover little of each key, and then the index."""
         numbered = df
         for i, (key, columns) in enumerate(self.keys.items()):
-            places = assign_keys(df.select(*columns).distinct(), list(columns), "_place")
+            # Nulls come first, as they do where files are compared with the value asked for.
+            order = [part for c in columns for part in (F.col(c).isNotNull(), F.col(c))]
+            places = assign_keys(df.select(*columns).distinct(), order, "_place")
             total = places.count()
             part = F.expr(f"cast((_place - 1) * {1 << BITS} div {max(total, 1)} as int)").alias(f"_part{i}")
             own = places.select(*[F.col(c).alias(f"_{c}") for c in columns], part)
