@@ -54,7 +54,8 @@ def test_urls_follow_the_longest_rule_then_their_template(spark):
         ("x.a.com", "/bad/1", "a.com/bad/", "block"), ("a.com", "/bad", "com/", "allow"), ("notcom", "/x", None, "allow"),
         ("", "", None, "allow"), ("", "", None, "allow"), ("b.com", "", None, "allow"), ("b.com", "", None, "allow"),
     ]
-    assert rows[7].template == "/spam/known/*" and rows[27].verdict == rows[28].verdict == "allow"
+    # All that is known of the host is blocked, which its pages without labels inherit.
+    assert rows[7].template == "/spam/known/*" and rows[27].verdict == rows[28].verdict == "block"
     assert judge_urls(table.limit(0), rules).count() == 0
 
 
