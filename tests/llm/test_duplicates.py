@@ -103,6 +103,17 @@ def test_nearly_all_passages_with_a_changed_word_are_found(spark, documents):
     assert len(found) >= 0.99 * len(rows)
 
 
+def test_copies_are_found_between_other_versions(spark, documents):
+    rows = []
+    for _ in range(600):
+        # The first and the last of four documents hold versions that are not similar enough to the copies between them.
+        passage = prose(50)
+        rows += [prose(20) + w + prose(20) for w in (edited(passage, 3), passage, passage, edited(passage, 3))]
+    found = {r.doc_id for r in repeated_passages(documents([(i, " ".join(w), "a") for i, w in enumerate(rows)])).collect()}
+    copies = {i for i in range(len(rows)) if i % 4 in (1, 2)}
+    assert len(copies & found) >= 0.99 * len(copies)
+
+
 def test_an_edited_passage_beside_a_common_line_is_found():
     passage, line = list(range(1, 57)), list(range(100, 108))
     changed = passage[:26] + [70, 71, 72, 73, 74] + passage[31:]
