@@ -33,7 +33,7 @@ from starforge.operators.keys import assign_keys
 from starforge.operators.predicates import filter_not_equal, rows_with_nulls
 from starforge.operators.quality import type_violations, union_all
 from starforge.operators.relational import head_rows
-from starforge.plans import audit, cleaning, forecast, normalize, staging, star, valuation
+from starforge.plans import audit, cleaning, forecast, market, normalize, staging, star, valuation
 from starforge.plans.batches import PriceTables
 from starforge.plans.warehouse import (
     NORMALIZED_TABLES,
@@ -441,16 +441,18 @@ CURRENT_FACT = [
 ]
 
 
-def fact_car_current(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The fact of current vehicle versions and their own prices, stored by price year and sorted by date."""
-    out = _out(spark, "fact_car_current", out_root)
-    run = WarehouseRun(spark, root, out)
+def _store_current_fact(run: WarehouseRun) -> DataFrame:
     fact = star.fact_car_current(
         run.dim_car(), run.features_natural(), run.new_car_prices_natural(), run.old_car_prices_natural(), run.date_dim()
     ).withColumn("price_year", F.year("price_date"))
-    path = f"{out}/fact_car_current-{run.key}-{uuid.uuid4().hex[:8]}"
+    path = f"{run.root}/fact_car_current-{run.key}-{uuid.uuid4().hex[:8]}"
     write_clustered(fact, path, ["price_year"], ["price_date", "manufacturer", "model"])
-    return spark.read.schema(fact.schema).parquet(path).select(*CURRENT_FACT)
+    return run.spark.read.schema(fact.schema).parquet(path).select(*CURRENT_FACT)
+
+
+def fact_car_current(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The fact of current vehicle versions and their own prices, stored by price year and sorted by date."""
+    return _store_current_fact(_run(spark, root, "fact_car_current", out_root))
 
 
 # The fact can be searched by each of these alone.
@@ -517,6 +519,29 @@ def used_price_forecast(spark: SparkSession, root: str, out_root: str | None = N
     return store.read("price_forecast", store.write("price_forecast", forecast.forecast(model, wanted, since)))
 
 
+def compare_listing_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's price beside the typical price of the most similar listings."""
+    listings = read_feed(spark, root, "car_listings")
+    return market.compare_listing_prices(cleaning.clean_features(listings).rows, listings)
+
+
+def index_new_prices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """A monthly new-price index per manufacturer that follows the same vehicles."""
+    return market.index_new_prices(_run(spark, root, "index_new_prices", out_root).staging_new_car())
+
+
+def link_titles_to_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """The listed vehicle that each title of the price feeds names."""
+    features = cleaning.clean_features(read_feed(spark, root, "car_listings")).rows
+    return market.link_titles_to_vehicles(features, read_feed(spark, root, "new_price_feed"), read_feed(spark, root, "used_price_feed"))
+
+
+def report_fact_by_period(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The stored fact with its date dimension, summed up by manufacturer, model, year and month."""
+    run = _run(spark, root, "report_fact_by_period", out_root)
+    return market.report_fact_by_period(_store_current_fact(run), run.date_dim())
+
+
 def audit_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """What became of the rows of each raw feed, as counts and shares."""
     feeds = [read_feed(spark, root, name) for name in ("car_listings", "new_price_feed", "used_price_feed")]
