@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import scd2
 from starforge.schemas import DIM_CAR, DIM_CAR_COLUMNS, TRACKED_ATTRIBUTES, schema
+from starforge.session import materialize
 from starforge.sources.published import PublishedTables
 
 CLOSINGS = schema("dim_carid bigint, closed_at timestamp_ntz")
@@ -64,3 +65,18 @@ class StoredHistory:
     def delete(self, where: Column, as_of) -> None:
         """Close each match."""
         self._change(as_of, closed=self._matches(where))
+
+    def sync(self, source: DataFrame, as_of) -> None:
+        """Follow a full copy of the source: close versions that changed or vanished, open those that changed or are new.
+
+        ``source`` has one row per key with all tracked attributes. Nulls are
+        equal, and versions without a key are left alone. Only what differs is
+        stored, after one join of the source with the current versions.
+        """
+        if self.tables.has(f"at-{as_of}"):
+            return
+        typed = [F.col(c).cast(DIM_CAR[c].dataType).alias(c) for c in TRACKED_ATTRIBUTES]
+        held = self._matches(F.col(scd2.KEY).isNotNull()).select(scd2.SURROGATE, scd2.KEY, F.struct(*typed).alias("held"))
+        wanted = source.select(scd2.KEY, F.struct(*typed).alias("wanted"))
+        differing = materialize(held.join(wanted, scd2.KEY, "full_outer").where(~F.col("held").eqNullSafe(F.col("wanted"))))
+        self._change(as_of, closed=differing.where("held is not null"), opened=differing.where("wanted is not null").select(scd2.KEY, "wanted.*"))

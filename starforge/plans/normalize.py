@@ -47,7 +47,7 @@ ATTRIBUTE_LOOKUPS = {
 }
 
 
-def _keyed_lookups(values: list[DataFrame]) -> DataFrame:
+def keyed_lookups(values: list[DataFrame]) -> DataFrame:
     """Several lookups from one pass and one key assignment: (lookup, value, id).
 
     Ids are dense ranks of the value within its lookup, null last.
@@ -65,7 +65,7 @@ def _tagged(rows: DataFrame, lookup: str, value) -> DataFrame:
 
 def attribute_lookups(car: DataFrame) -> DataFrame:
     """The five lookups that need the staged features only."""
-    return _keyed_lookups([_tagged(car, name, F.col(source)) for name, (_, _, source) in ATTRIBUTE_LOOKUPS.items()])
+    return keyed_lookups([_tagged(car, name, F.col(source)) for name, (_, _, source) in ATTRIBUTE_LOOKUPS.items()])
 
 
 def conformed_lookups(s: StagedFeeds) -> DataFrame:
@@ -73,7 +73,7 @@ def conformed_lookups(s: StagedFeeds) -> DataFrame:
     years = [_tagged(s.car, "year", F.col("prodyear")), _tagged(s.new, "year", F.col("prod_year")), _tagged(s.used, "year", F.col("prodyear"))]
     feeds = [s.car, s.new, s.used]
     makers = [_tagged(feed, "car", F.lower("manufacturer")) for feed in feeds]
-    return _keyed_lookups(years + makers + [_tagged(feed, "model", F.col("model")) for feed in feeds])
+    return keyed_lookups(years + makers + [_tagged(feed, "model", F.col("model")) for feed in feeds])
 
 
 # Column names of each lookup table: name -> (key column, value column).

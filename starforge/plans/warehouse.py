@@ -190,12 +190,19 @@ class WarehouseRun:
 
     # ---------------------------------------------------------- normalize
 
+    def _attribute_lookups(self) -> DataFrame:
+        return self.table("attribute_lookups", lambda: normalize.attribute_lookups(self.staging_car()))
+
+    def _conformed_lookups(self) -> DataFrame:
+        return self.table("conformed_lookups", lambda: normalize.conformed_lookups(self.staged()))
+
+    def all_lookups(self) -> DataFrame:
+        """All eight lookups as (lookup, value, id)."""
+        return self._attribute_lookups().unionByName(self._conformed_lookups())
+
     def lookup(self, name: str) -> DataFrame:
         """One lookup; those of attributes read the listings only."""
-        if name in normalize.ATTRIBUTE_LOOKUPS:
-            together = self.table("attribute_lookups", lambda: normalize.attribute_lookups(self.staging_car()))
-        else:
-            together = self.table("conformed_lookups", lambda: normalize.conformed_lookups(self.staged()))
+        together = self._attribute_lookups() if name in normalize.ATTRIBUTE_LOOKUPS else self._conformed_lookups()
         return self.table(name, lambda: normalize.lookup_table(together, name))
 
     def attributes(self) -> dict[str, DataFrame]:

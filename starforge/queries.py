@@ -9,7 +9,7 @@ and return what they stored, read back.
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from starforge.operators.keys import assign_keys
 from starforge.operators.predicates import filter_not_equal, rows_with_nulls
 from starforge.operators.quality import type_violations, union_all
 from starforge.operators.relational import head_rows
+from starforge.operators.stored_features import StoredFeatures
 from starforge.plans import audit, cleaning, forecast, market, normalize, staging, star, valuation
 from starforge.plans.batches import PriceTables
 from starforge.plans.warehouse import (
@@ -685,6 +686,26 @@ def edit_stored_dim_car(spark: SparkSession, root: str, out_root: str | None = N
     return history.versions()
 
 
+def edit_features_and_sync(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Insert, update and delete on the stored features, a day apart; the vehicle dimension's history follows each."""
+    run = _run(spark, root, "edit_features_and_sync", out_root)
+    features, history = StoredFeatures(spark, f"{run.root}/features"), StoredHistory(spark, f"{run.root}/history")
+    start = datetime.fromisoformat(run.as_of)
+    features.start(run.features(), run.all_lookups(), start)
+    history.start(run.dim_car())
+    added = [("velmora", "Tessa", "2022", "Sedan", "No", "Black", "Petrol", "Automatic", 13000, 4, 12, 3)]
+    statements = [
+        lambda at: features.insert(spark.createDataFrame(added, normalize.FEATURE_TEXT + normalize.FEATURE_MEASURES), at),
+        lambda at: features.update(F.col("fuel_type") == "LPG", {"engine_volume": 20}, at),
+        lambda at: features.delete(F.col("category") == "Limousine", at),
+    ]
+    for day, statement in enumerate(statements, 1):
+        at = start + timedelta(days=day)
+        statement(at)
+        history.sync(star.dim_car(features.rows(), at), at)
+    return history.versions()
+
+
 def _changes(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "feature_changes")
 
