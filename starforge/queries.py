@@ -770,6 +770,13 @@ def stream_daily_new_price_stats(spark: SparkSession, root: str, out_root: str |
     return jobs.daily_new_price_stats_stream(spark, root, _out(spark, "stream_daily_new_price_stats", out_root))
 
 
+def stream_used_against_new_price(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Each streamed used price beside the newest new price of its vehicle known at that time."""
+    from starforge.streaming import jobs
+
+    return jobs.used_against_new_stream(spark, root, _out(spark, "stream_used_against_new_price", out_root))
+
+
 def windowed_scrape_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Hourly counts of scraped new-price rows from a watermarked stream."""
     from starforge.streaming import jobs

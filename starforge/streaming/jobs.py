@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starforge.operators import scd2
 from starforge.operators.ordered import prefix_max_in_key
@@ -191,6 +191,81 @@ def windowed_scrape_counts_stream(spark: SparkSession, root: str, out: str, late
     return store.read("counts", last) if last else spark.createDataFrame([], count_schema)
 
 
+# ------------------------------------------------------- used against new
+
+VEHICLE = StructField("vehicle", schema("manufacturer string, model string, prod_year string"))
+PRICED = StructType([VEHICLE, *schema("scraped_at timestamp_ntz, scrape_order string, price decimal(18,2), used boolean").fields])
+PARTNER = StructField("partner", schema("scraped_at timestamp_ntz, scrape_order string, price decimal(18,2)"))
+COMPARED = StructType([VEHICLE, *schema("scraped_at timestamp_ntz, scrape_order string, average_price decimal(10,2)").fields, PARTNER])
+
+
+def _priced(rows: DataFrame, price: str, used: bool) -> DataFrame:
+    vehicle = F.struct(F.lower("manufacturer").alias("manufacturer"), "model", F.col("prod_year").cast("string").alias("prod_year"))
+    complete = rows.dropna(subset=["manufacturer", "model", "prod_year"])
+    return complete.select(vehicle.alias("vehicle"), "scraped_at", "scrape_order", F.col(price).cast("decimal(18,2)").alias("price"), F.lit(used).alias("used"))
+
+
+def compare_new_arrivals(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Used rows with their newest earlier new price, where either of the two has just arrived.
+
+    A new price that arrives late thus gives a row for every stored used row
+    that it is the right partner of. Rows of a vehicle are scanned in order of
+    time, in parallel even if one vehicle has most of them.
+    """
+    touched = known.join(arrived.select("vehicle").distinct(), "vehicle", "left_semi")
+    rows = touched.withColumn("fresh", F.lit(False)).unionByName(arrived.withColumn("fresh", F.lit(True)))
+    offer = F.when(~F.col("used"), F.struct("scraped_at", "scrape_order", "price", "fresh"))
+    # At equal times new prices come first, so that used rows see them.
+    found = prefix_max_in_key(rows.withColumn("offer", offer), "vehicle", ["scraped_at", "used", "scrape_order"], "offer", "partner")
+    return found.where("used and partner is not null and (fresh or partner.fresh)").select(
+        "vehicle", "scraped_at", "scrape_order", F.col("price").cast("decimal(10,2)").alias("average_price"),
+        F.struct("partner.scraped_at", "partner.scrape_order", "partner.price").alias("partner"),
+    )
+
+
+def used_against_new_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
+                            new_path: str | None = None, used_path: str | None = None) -> DataFrame:
+    """Each used price beside the newest new price of its vehicle that was scraped by then.
+
+    One stream reads both feeds. A batch stores its priced rows and the
+    comparisons that they add or correct, all published in one step. The right
+    partner is the latest of all that were ever found, so rows may arrive in
+    any order, late or twice. Unreadable rows are left out; the cleaning
+    streams keep them as rejects.
+    """
+    tables = PublishedTables(spark, out)
+    feeds = {"new_price_feed": new_path, "used_price_feed": used_path}
+    new, used = [
+        read_feed_stream(spark, root, name, max_files_per_trigger, path).select(F.lit(name).alias("feed"), F.struct("*").alias(name)) for name, path in feeds.items()
+    ]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = _tag(batch_id)
+        if tables.has(tag):
+            return
+        raw = {name: batch.where(F.col("feed") == name).select(f"{name}.*") for name in feeds}
+        new_rows = cleaning.clean_new_prices(raw["new_price_feed"], keep=NEW_STREAM_KEEP, persist=materialize).rows
+        used_rows = cleaning.clean_used_prices(raw["used_price_feed"], keep=NEW_STREAM_KEEP, persist=materialize).rows
+        arrived = _priced(new_rows.where("new_price > 0"), "new_price", False).unionByName(_priced(used_rows, "average_price", True))
+        stored = tables.write("priced", arrived, tag)
+        compared = compare_new_arrivals(tables.read("priced", PRICED), spark.read.schema(PRICED).parquet(stored))
+        tables.publish(tag, {"priced": stored, "compared": tables.write("compared", compared, tag)})
+
+    run_batches(new.unionByName(used, allowMissingColumns=True), handle, f"{out}/_checkpoint")
+    return used_against_new(spark, out)
+
+
+def used_against_new(spark: SparkSession, out: str) -> DataFrame:
+    """The comparisons as the last published batch left them, one per used row."""
+    compared = PublishedTables(spark, out).read("compared", COMPARED)
+    latest = compared.groupBy("scrape_order").agg(F.max_by(F.struct("vehicle", "scraped_at", "average_price", "partner"), "partner").alias("row"))
+    return latest.select(
+        "scrape_order", "row.scraped_at", "row.vehicle.*", "row.average_price",
+        F.col("row.partner.price").alias("new_price"), F.col("row.partner.scraped_at").alias("new_scraped_at"),
+        (F.col("row.average_price").cast("double") / F.col("row.partner.price").cast("double")).alias("price_ratio"),
+    )
+
+
 # ------------------------------------------------------------ change feed
 
 STATE_SCHEMA = schema("featureid bigint, last_ts timestamp_ntz, last_seq bigint, max_ts timestamp_ntz")

@@ -3,7 +3,7 @@
 import os
 import shutil
 
-from _compare import rows_of
+from _compare import norm, rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -91,3 +91,39 @@ def test_change_stream_batch_replayed_after_partial_commit(spark, sf0001, scratc
     assert rows_of(jobs.published_versions(spark, replay_out)) == first != expected
     again = jobs.change_stream_to_dimension(spark, None, replay_out, max_files_per_trigger=1, source_path=feed)
     assert rows_of(again) == expected
+
+
+def test_used_against_new_in_any_order(spark, sf0001, scratch):
+    new, used = read_feed(spark, sf0001, "new_price_feed"), read_feed(spark, sf0001, "used_price_feed")
+    new_parts, used_parts = _split(new, "scraped_at", 3, f"{scratch}/new-split"), _split(used, "scraped_at", 3, f"{scratch}/used-split")
+    run = lambda: jobs.used_against_new_stream(spark, None, f"{scratch}/out", 1, f"{scratch}/new", f"{scratch}/used")
+    # The latest new prices and most used rows come first; the rest arrives after a stop, with one file twice.
+    _land(new_parts[2:], f"{scratch}/new")
+    _land(used_parts[:2], f"{scratch}/used")
+    early = {r.scrape_order: r.new_scraped_at for r in run().collect()}
+    _land([*new_parts[:2], (new_parts[2][0], 900)], f"{scratch}/new")
+    _land([*used_parts[2:], (used_parts[0][0], 900)], f"{scratch}/used")
+    got = run()
+
+    vehicle = lambda r: (r.manufacturer and r.manufacturer.lower(), r.model, None if r.prod_year is None else str(r.prod_year))
+    offers = {}
+    keep = ("scrape_order", "scraped_at")
+    for r in cleaning.clean_new_prices(new, keep=keep).rows.where("new_price > 0").collect():
+        offers.setdefault(vehicle(r), []).append((r.scraped_at, r.scrape_order, r.new_price))
+    expected = {}
+    for r in cleaning.clean_used_prices(used, keep=keep).rows.collect():
+        known = [o for o in offers.get(vehicle(r), []) if o[0] <= r.scraped_at]
+        if known and None not in vehicle(r):
+            at, _, price = max(known)
+            expected[r.scrape_order] = (r.scrape_order, r.scraped_at, *vehicle(r), r.average_price, price, at, float(r.average_price) / float(price))
+    assert expected and rows_of(got) == sorted((norm(r) for r in expected.values()), key=repr)
+    assert len(early) < len(expected)
+
+
+def test_late_new_price_corrects_stored_comparison(spark, scratch):
+    time = lambda day: f"timestamp_ntz'2024-01-{day:02d}'"
+    row = lambda day, order, price, used: f"select struct('acme' as manufacturer, 'X' as model, '2020' as prod_year) vehicle, {time(day)} scraped_at, '{order}' scrape_order, cast({price} as decimal(18,2)) price, {used} used"
+    rows = lambda *parts: spark.sql(" union all ".join(row(*p) for p in parts))
+    known = rows((1, "n1", 100, "false"), (5, "u1", 50, "true"), (2, "u2", 60, "true"))
+    got = jobs.compare_new_arrivals(known, rows((5, "n2", 90, "false"), (5, "n3", 80, "false"), (9, "n4", 70, "false"))).collect()
+    assert [(r.scrape_order, r.partner.scrape_order) for r in got] == [("u1", "n3")]
