@@ -23,6 +23,7 @@ from starforge.operators.keys import assign_keys, max_key
 from starforge.operators.ordered import next_in_key, prefix_max_in_key
 from starforge.operators.predicates import attributes_changed
 from starforge.schemas import DIM_CAR, DIM_CAR_COLUMNS, TRACKED_ATTRIBUTES
+from starforge.session import materialize
 
 KEY = "featureid"
 SURROGATE = "dim_carid"
@@ -88,7 +89,6 @@ def sync_snapshot(
     """
     mark = max_key(dim, SURROGATE) if key_mark is None else key_mark
     current = dim.filter(F.col("current_flag") & F.col(KEY).isNotNull())
-    untouched_history = dim.filter(~F.col("current_flag") | F.col(KEY).isNull())
     d = current.alias("d")
     s = source.alias("s")
     joined = d.join(s, F.col(f"d.{KEY}") == F.col(f"s.{KEY}"), "full_outer")
@@ -101,29 +101,26 @@ def sync_snapshot(
         .when(in_dim, "missing")
         .otherwise("new")
     )
-    classified = joined.select(
+    # Only what differs is stored, so the join runs once however many results are read.
+    differing = materialize(joined.select(
         state.alias("_state"),
         F.struct(*[F.col(f"d.{c}").alias(c) for c in DIM_CAR_COLUMNS]).alias("_d"),
         F.struct(F.col(f"s.{KEY}").alias(KEY), *[F.col(f"s.{c}").alias(c) for c in tracked]).alias("_s"),
-    )
-
-    def dim_side(states):
-        return classified.filter(F.col("_state").isin(*states)).select("_d.*")
+    ).filter(F.col("_state") != "same"))
 
-    def src_side(states):
-        return classified.filter(F.col("_state").isin(*states)).select("_s.*")
+    def dim_side(state):
+        return differing.filter(F.col("_state") == state).select("_d.*")
 
-    same = dim_side(["same"])
-    closed_changed = close_versions(dim_side(["changed"]), as_of)
-    closed_missing = close_versions(dim_side(["missing"]), as_of)
-    opened = open_versions(src_side(["changed", "new"]), as_of, mark + 1, tracked)
+    closed_changed = close_versions(dim_side("changed"), as_of)
+    closed_missing = close_versions(dim_side("missing"), as_of)
+    opened = open_versions(differing.filter(F.col("_state") != "missing").select("_s.*"), as_of, mark + 1, tracked)
     # Keys that had no current version, from the join classification (no second join).
-    new_keys = classified.filter(F.col("_state") == "new").select(F.col(f"_s.{KEY}").alias("_nk"))
+    new_keys = differing.filter(F.col("_state") == "new").select(F.col(f"_s.{KEY}").alias("_nk"))
     opened_new = opened.join(new_keys, F.col(KEY) == F.col("_nk"), "left_semi")
     opened_changed = opened.join(new_keys, F.col(KEY) == F.col("_nk"), "left_anti")
+    closed = differing.select(F.col(f"_d.{SURROGATE}").alias(SURROGATE)).dropna()
     dimension = (
-        untouched_history.select(*DIM_CAR_COLUMNS)
-        .unionByName(same)
+        dim.join(closed, SURROGATE, "left_anti").select(*DIM_CAR_COLUMNS)
         .unionByName(closed_changed)
         .unionByName(closed_missing)
         .unionByName(opened)

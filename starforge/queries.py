@@ -625,39 +625,30 @@ def scd2_expire_missing(spark: SparkSession, root: str, out_root: str | None = N
     return _first_two_syncs(spark, root, out_root, "scd2_expire_missing").closed_missing
 
 
-def replay_snapshots(spark: SparkSession, snapshots: DataFrame, store: TableStore) -> DataFrame:
-    """Sync every export in time order, committing one dimension version per export.
+def replay_snapshots(spark: SparkSession, snapshots: DataFrame, root: str) -> StoredHistory:
+    """Sync every export in time order into the dimension stored under ``root``, one published version each.
 
-    Each committed version is tagged with its export time, so a replay stopped
-    part-way resumes after the last committed export.
+    A sync stores only what the export changed. A replay that was stopped
+    resumes after the last published export.
     """
-    dim = scd2.empty_dimension(spark)
-    mark = 0
+    history = StoredHistory(spark, root)
     for ts in snapshot_times(snapshots):
-        tag = f"snapshot-{ts:%Y%m%d%H%M%S}"
-        done = store.find("dim_car", tag)
-        if done is None:
-            synced = scd2.sync_snapshot(dim, scd2.snapshot_source(snapshots, ts), ts, key_mark=mark)
-            done = store.write("dim_car", synced.dimension, tag=tag)
-        dim = store.read("dim_car", done)
-        mark = max(mark, scd2.max_key(dim, scd2.SURROGATE))
-    return dim
+        history.sync(scd2.snapshot_source(snapshots, ts), ts)
+    return history
 
 
 def scd2_replay_snapshots(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Full history of the vehicle dimension from every monthly export, oldest first."""
-    store = TableStore(spark, _out(spark, "scd2_replay_snapshots", out_root))
-    return replay_snapshots(spark, _snapshots(spark, root), store)
+    return replay_snapshots(spark, _snapshots(spark, root), _out(spark, "scd2_replay_snapshots", out_root)).versions()
 
 
 def scd2_purge_expired(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The replayed history minus closed versions of features still in the latest export, stored."""
     out = _out(spark, "scd2_purge_expired", out_root)
-    store = TableStore(spark, out)
     snaps = _snapshots(spark, root)
-    history = replay_snapshots(spark, snaps, store)
+    history = replay_snapshots(spark, snaps, f"{out}/history").versions()
     latest = scd2.snapshot_source(snaps, snapshot_times(snaps)[-1])
-    return store.read("dim_car", store.write("dim_car", scd2.purge_expired(history, latest), tag="purged"))
+    return _store_and_read(spark, "scd2_purge_expired", scd2.purge_expired(history, latest), out, "dim_car")
 
 
 def dim_car_as_of(spark: SparkSession, root: str, t: str = "2024-05-15 00:00:00", out_root: str | None = None) -> DataFrame:
@@ -675,8 +666,7 @@ def edit_stored_dim_car(spark: SparkSession, root: str, out_root: str | None = N
     """Insert, update and delete on the stored vehicle dimension, a day apart, after all exports were synced."""
     out = _out(spark, "edit_stored_dim_car", out_root)
     snaps = _snapshots(spark, root)
-    history = StoredHistory(spark, f"{out}/edited")
-    history.start(replay_snapshots(spark, snaps, TableStore(spark, out)))
+    history = replay_snapshots(spark, snaps, out)
     last = snapshot_times(snaps)[-1]
     added = [(None, "TOYOTA", "INNOVA", 18, 4, "YES", "SILVER", "PETROL")]
     columns = StructType([f for f in DIM_CAR.fields if f.name in (scd2.KEY, *TRACKED_ATTRIBUTES)])

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from starforge import queries as Q
 from starforge.operators import scd2
 from starforge.sources.feeds import read_feed
-from starforge.sources.tables import TableStore
 
 TRACKED = ["featureid", "manufacturer", "model", "engine_volume", "airbags", "interior", "color", "fuel_type"]
 
 
 def test_replay_laws(spark, sf0001, scratch):
     snaps = read_feed(spark, sf0001, "feature_snapshots")
-    history = Q.replay_snapshots(spark, snaps, TableStore(spark, scratch))
+    history = Q.replay_snapshots(spark, snaps, scratch).versions()
     assert scd2.history_violations(history).count() == 0
     times = Q.snapshot_times(snaps)
     # Syncing the last export again changes nothing.
@@ -24,7 +23,7 @@ def test_replay_laws(spark, sf0001, scratch):
         view = scd2.as_of_view(history, ts).select(*TRACKED)
         assert rows_of(view) == rows_of(scd2.snapshot_source(snaps, ts).select(*TRACKED))
     # A replay resumed from the stored versions gives the same history.
-    resumed = Q.replay_snapshots(spark, snaps, TableStore(spark, scratch))
+    resumed = Q.replay_snapshots(spark, snaps, scratch).versions()
     assert rows_of(resumed) == rows_of(history)
 
 
