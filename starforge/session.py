@@ -58,12 +58,15 @@ def materialize(df: DataFrame) -> DataFrame:
 # Settings this library is tuned for. Cleaning builds long regex projections;
 # on HotSpot, generated methods over 8000 bytes are never JIT-compiled, so a
 # lower limit makes Spark split such stages instead of interpreting them.
+# Streams remember every scrape order they have seen, which RocksDB keeps on
+# disk instead of in an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -18,6 +18,9 @@ from starforge.session import materialize
 # Text written for a null cell, so that an empty string and a null stay apart.
 CSV_NULL = "\\N"
 
+# Splits of a scan beyond which spreading its rows further is not worth a shuffle.
+ENOUGH_SPLITS = 64
+
 
 def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,15 +32,13 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def balance_partitions(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+    """Spread a small scan over more cores; a small file with one row group would otherwise parse on one.
 
-    A large table already scans in many splits and is returned unchanged (no
-    shuffle); a small file with one row group would otherwise parse on one core.
+    A table with ``ENOUGH_SPLITS`` or more is returned unchanged however many
+    cores the cluster has, so what is shuffled here stays small.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, ENOUGH_SPLITS)
+    return df if df.rdd.getNumPartitions() >= wanted else df.repartition(wanted)
 
 
 def _csv_options() -> dict[str, str]:
