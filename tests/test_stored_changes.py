@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starforge import queries as Q
 from starforge.functions import round_int
 from starforge.operators.history import StoredHistory
-from starforge.plans import star
-from starforge.plans.batches import CONTENT, PriceTables
+from starforge.plans import cleaning, star
+from starforge.plans.batches import CONTENT, PriceTables, load_by_year
 from starforge.plans.warehouse import WarehouseRun
-from starforge.schemas import DIM_CAR
+from starforge.schemas import DIM_CAR, RAW_FEEDS
 from starforge.sources.feeds import read_feed
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 7)]
@@ -92,6 +92,35 @@ def test_batches_equal_a_full_rebuild(spark, sf0001, scratch):
     assert rows_of(tables.report()) == before
 
 
+def test_yearly_batches_parse_each_feed_once(spark, scratch, monkeypatch):
+    # Made-up prices; the first of 2016 comes again in 2017, so staging takes both away.
+    def feed(name, *rows):
+        return spark.createDataFrame([tuple(row.get(c) for c in RAW_FEEDS[name].fieldNames()) for row in rows], RAW_FEEDS[name])
+
+    new = {"car_model": "Acme Uno Manual 2015", "old_price": "100 CUR", "price_change": "up +10 CUR", "new_price": "110 CUR", "date_range": "1/2/2016"}
+    at = lambda year, order: {"scrape_order": order, "scraped_at": dt.datetime(year, 5, 1)}
+    used = {"car_model": "Acme Uno 2015", "month_year": "2016-01", "average_price": "80 CUR", "minimum_price": "70 CUR", "maximum_price": "90 CUR"}
+    car = {
+        "id": 1, "manufacturer": "ACME", "model": "Uno", "prod_year": 2015, "category": "Sedan", "leather_interior": "Yes", "fuel_type": "Petrol",
+        "engine_volume": "1.6", "mileage": "10 km", "cylinders": 4.0, "gear_box_type": "Manual", "color": "Red", "airbags": 4,
+    }
+    feeds = {
+        "new_price_feed": feed("new_price_feed", new | at(2016, "1"), new | at(2016, "2") | {"car_model": "Acme Duo Manual 2015"}, new | at(2017, "3")),
+        "used_price_feed": feed("used_price_feed", used | at(2016, "1")),
+        "car_listings": feed("car_listings", car),
+    }
+    parsed = []
+    for name in ("clean_new_prices", "clean_used_prices"):
+        clean = getattr(cleaning, name)
+        monkeypatch.setattr(cleaning, name, lambda *a, name=name, clean=clean, **k: parsed.append(name) or clean(*a, **k))
+    report = load_by_year(WarehouseRun(spark, scratch, scratch, feeds=feeds), f"{scratch}/prices").report()
+    assert {(r.batch_year, r.table_name): (r.rows, r.added, r.removed) for r in report.collect()} == {
+        (2016, "car_price"): (3, 3, 0), (2016, "new_car_prices"): (3, 3, 0), (2016, "old_car_prices"): (2, 2, 0), (2016, "fact_car_current"): (1, 1, 0),
+        (2017, "car_price"): (2, 0, 1), (2017, "new_car_prices"): (1, 0, 2), (2017, "old_car_prices"): (1, 0, 1), (2017, "fact_car_current"): (0, 0, 1),
+    }
+    assert sorted(parsed) == ["clean_new_prices", "clean_used_prices"]
+
+
 def test_merging_the_change_feed_again_changes_nothing(spark, sf0001, scratch):
     first = rows_of(Q.upsert_current_features(spark, sf0001, scratch))
     assert first and rows_of(Q.upsert_current_features(spark, sf0001, scratch)) == first
