@@ -78,6 +78,16 @@ def test_two_kinds_of_trim(spark):
     assert _one(spark, SF.has_edge_whitespace("s"), None) is False
 
 
+def test_every_kind_of_whitespace_separates_and_is_stripped(spark):
+    spaces = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000 and chr(i).isspace()]
+    others = ["\u200b", "\u200f", "\u180e", "\ufeff"]
+    rows = spark.createDataFrame([(c, f"{c}a{c}{c}b{c}") for c in spaces + others], "c string, s string")
+    found = rows.select("c", SF.strip_unicode("s").alias("stripped"), SF.tokens("s").alias("tokens")).collect()
+    assert len(found) == len(spaces) + len(others)
+    for c, stripped, tokens in found:
+        assert (stripped, tokens) == (f"{c}a{c}{c}b{c}".strip(), f"{c}a{c}{c}b{c}".split())
+
+
 def test_integer_casts(spark):
     df = spark.createDataFrame([(2.5,), (-2.5,)], "x double")
     assert [r[0] for r in df.select(SF.truncate_int("x")).collect()] == [2, -2]
