@@ -1,8 +1,12 @@
 """Physical plans stay on the JVM and never pair rows blindly."""
 
+import re
+
 import pytest
 
 from starforge import queries as Q
+from starforge.plans import cleaning
+from starforge.schemas import RAW_FEEDS
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -30,3 +34,10 @@ def test_plan_has_no_python_udf_or_cross_join(spark, sf0001, name):
 def test_feed_scans_prune_columns(spark, sf0001):
     text = Q.classify_gearbox(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<car_model:string>" in text
+
+
+def test_titles_are_parsed_in_methods_that_the_jvm_compiles(spark, capsys):
+    # HotSpot only ever interprets methods of more than 8000 bytes, which makes parsing several times slower.
+    cleaning.parse_new_price_rows(spark.createDataFrame([], RAW_FEEDS["new_price_feed"])).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
