@@ -124,18 +124,17 @@ class WarehouseRun:
     def raw(self, name: str) -> DataFrame:
         return self._feeds[name] if name in self._feeds else read_feed(self.spark, self.feeds_root, name)
 
-    def _cleaned(self, name: str) -> cleaning.Cleaned:
-        """Cleaned rows and rejects of a feed, both read from one stored parse of it.
+    def _cleaned(self, name: str, store: bool = False) -> cleaning.Cleaned:
+        """Cleaned rows and rejects of a feed.
 
-        Storing the parse first is faster even when only the rows are needed:
-        filtering on parse failures otherwise evaluates the parsers twice (the
-        filter is pushed below the projection), measured at 8.6 s against 4.7 s
-        for the new-price feed at sf0.1.
+        With ``store``, both are read from one stored parse of the feed, and so
+        is what this run cleans of it later. Rows alone are parsed where they
+        are used, as storing them costs more than parsing.
         """
-
-        def persist(parsed: DataFrame) -> DataFrame:
-            return self.table(f"parsed_{name}", lambda: parsed)
-
+        parse = f"parsed_{name}"
+        persist = None
+        if store or self.store.latest(parse) is not None:
+            persist = lambda parsed: self.table(parse, lambda: parsed)
         if name == "new_price_feed":
             return cleaning.clean_new_prices(self.raw(name), keep=("scrape_order",), persist=persist)
         if name == "used_price_feed":
@@ -143,13 +142,13 @@ class WarehouseRun:
         return cleaning.clean_features(self.raw(name), persist=persist)
 
     def clean_features(self) -> DataFrame:
-        return self.table("clean_features", lambda: self._cleaned("car_listings").rows)
+        return self._cleaned("car_listings").rows
 
     def clean_new(self) -> DataFrame:
-        return self.table("clean_new_prices", lambda: self._cleaned("new_price_feed").rows)
+        return self._cleaned("new_price_feed").rows
 
     def clean_used(self) -> DataFrame:
-        return self.table("clean_used_prices", lambda: self._cleaned("used_price_feed").rows)
+        return self._cleaned("used_price_feed").rows
 
     # ------------------------------------------------------------ staging
 
@@ -166,7 +165,7 @@ class WarehouseRun:
         """Rows of one feed quarantined by cleaning (unparsable) or staging (oversize)."""
 
         def build():
-            cleaned = self._cleaned(feed)
+            cleaned = self._cleaned(feed, store=True)
             if feed == "new_price_feed":
                 typed = staging.typed_new_prices(self.clean_new())
             elif feed == "used_price_feed":

@@ -41,3 +41,13 @@ def test_titles_are_parsed_in_methods_that_the_jvm_compiles(spark, capsys):
     cleaning.parse_new_price_rows(spark.createDataFrame([], RAW_FEEDS["new_price_feed"])).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("feed, clean, column", [
+    ("new_price_feed", cleaning.clean_new_prices, "new_price"),
+    ("used_price_feed", cleaning.clean_used_prices, "average_price"),
+    ("car_listings", cleaning.clean_features, "engine_volume"),
+])
+def test_rows_that_are_not_stored_are_parsed_once(spark, feed, clean, column):
+    rows = clean(spark.createDataFrame([], RAW_FEEDS[feed])).rows
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count(f"(replace({column}#") == 1
